@@ -73,6 +73,19 @@ def double_failed(c: Column) -> Column:
     return ~is_blank_or_null(c) & ~is_number_text(c)
 
 
+def money_value(c: Column) -> Column:
+    """Exact decimal(10,2): '58.9' and '58.90' give 58.90, '1e3' gives 1000.00.
+
+    Halves round away from zero; null when blank, junk or too large.
+    """
+    exact = strip_ws(c).try_cast("decimal(38,18)")
+    return F.when(is_number_text(c), F.round(exact, 2).try_cast("decimal(10,2)"))
+
+
+def money_failed(c: Column) -> Column:
+    return ~is_blank_or_null(c) & money_value(c).isNull()
+
+
 def too_long(c: Column, width: int) -> Column:
     """Text longer than ``width`` characters (code points); null is never too long."""
     return F.coalesce(F.length(c) > width, F.lit(False))
@@ -93,6 +106,8 @@ def encode_value(c: Column, kind: str) -> Column:
         body = F.concat(F.lit("S"), F.length(c).cast("string"), F.lit(":"), c)
     elif kind == "int":
         body = F.concat(F.lit("I"), c.cast("string"), F.lit(";"))
+    elif kind == "money":
+        body = F.concat(F.lit("M"), c.cast("string"), F.lit(";"))
     else:
         body = F.concat(F.lit("D"), c.cast("string"), F.lit(";"))
     return F.when(c.isNull(), F.lit("N")).otherwise(body)

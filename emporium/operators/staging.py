@@ -35,24 +35,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions import cleaning as C
-from emporium.specs import DOUBLE, INT, LANDING_COLUMNS, TEXT, FeedSpec
+from emporium.specs import DOUBLE, INT, LANDING_COLUMNS, MONEY, TEXT, FeedSpec
 
 DISPOSITIONS = ("new", "duplicate", "collision", "batch_repeat", "rejected")
 
 _LOAD = ("batch_id", "landed_at")
 
 
-def _load_struct() -> Column:
-    # Sort order of loads: arrival time, then cycle id.
-    return F.struct(F.col("landed_at"), F.col("batch_id"))
+def _load_position() -> Column:
+    """Position of a line's load: arrival time, then cycle id, as one number.
+
+    The arrival time in microseconds (time-zone free, from the calendar day and
+    the time of day) is shifted left of the cycle id, giving a decimal(38,0)
+    whose order is the load order.  A single fixed-width number keeps the
+    ``min`` aggregates on the hash-aggregate path (a struct would force a
+    sort-based aggregate).
+    """
+    ts = F.col("landed_at")
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("decimal(38,0)")
+    micros = (
+        days * 86_400_000_000
+        + F.hour(ts).cast("decimal(38,0)") * 3_600_000_000
+        + F.minute(ts).cast("decimal(38,0)") * 60_000_000
+        + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("decimal(38,0)")
+    )
+    shift = F.lit(str(10**20)).cast("decimal(38,0)")
+    cycle = F.col("batch_id").cast("decimal(38,0)") + F.lit(str(2**63)).cast("decimal(38,0)")
+    return (micros * shift + cycle).cast("decimal(38,0)")
 
 
 def _before_everything() -> Column:
-    # Position of rows that were staged by earlier runs: before any load.
-    return F.struct(
-        F.lit(None).cast("timestamp_ntz").alias("landed_at"),
-        F.lit(None).cast("bigint").alias("batch_id"),
-    )
+    # Position of rows staged by earlier runs: before any load.
+    return F.lit(str(-(10**37))).cast("decimal(38,0)")
 
 
 def clean_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
@@ -77,6 +91,9 @@ def clean_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
         elif col.kind == DOUBLE:
             fail = C.double_failed(r)
             value = C.double_value(r)
+        elif col.kind == MONEY:
+            fail = C.money_failed(r)
+            value = C.money_value(r)
         else:
             value = r
             if spec.truncate or col.width is None:
@@ -165,7 +182,7 @@ def classify(lines: DataFrame, spec: FeedSpec, history: DataFrame | None = None)
     settled = df.where(F.col("_pre").isNotNull()).withColumn("disposition", F.col("_pre"))
 
     key = list(spec.key)
-    versions = candidates.select(*key, "row_hash", _load_struct().alias("_load"))
+    versions = candidates.select(*key, "row_hash", _load_position().alias("_load"))
     if history is not None:
         versions = versions.unionByName(
             history.select(*key, F.col("md5_hash").alias("row_hash"), _before_everything().alias("_load"))
@@ -176,11 +193,11 @@ def classify(lines: DataFrame, spec: FeedSpec, history: DataFrame | None = None)
         *key,
         "row_hash",
         "_fk",
-        F.col("_fv").eqNullSafe(F.col("_fk")).alias("_staged"),
+        (F.col("_fv") == F.col("_fk")).alias("_staged"),
     )
     labelled = candidates.join(staged, [*key, "row_hash"], "inner").withColumn(
         "disposition",
-        F.when(_load_struct().eqNullSafe(F.col("_fk")), F.lit("new"))
+        F.when(_load_position() == F.col("_fk"), F.lit("new"))
         .when(F.col("_staged"), F.lit("duplicate"))
         .otherwise(F.lit("collision")),
     )
@@ -193,7 +210,7 @@ def _classify_unkeyed(df: DataFrame, spec: FeedSpec, history: DataFrame | None)
     rejected = F.size("failed_columns") > 0
     candidates = df.where(~rejected)
     settled = df.where(rejected).withColumn("disposition", F.lit("rejected"))
-    versions = candidates.select("row_hash", _load_struct().alias("_load"))
+    versions = candidates.select("row_hash", _load_position().alias("_load"))
     if history is not None:
         versions = versions.unionByName(
             history.select(F.col("md5_hash").alias("row_hash"), _before_everything().alias("_load"))
@@ -201,7 +218,7 @@ def _classify_unkeyed(df: DataFrame, spec: FeedSpec, history: DataFrame | None)
     first = versions.groupBy("row_hash").agg(F.min("_load").alias("_fv"))
     labelled = candidates.join(first, ["row_hash"], "inner").withColumn(
         "disposition",
-        F.when(_load_struct().eqNullSafe(F.col("_fv")), F.lit("new")).otherwise(F.lit("duplicate")),
+        F.when(_load_position() == F.col("_fv"), F.lit("new")).otherwise(F.lit("duplicate")),
     )
     return _finish(labelled.unionByName(settled, allowMissingColumns=True), spec)
 

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 TEXT = "text"
 INT = "int"
 DOUBLE = "double"
+MONEY = "money"  # exact decimal(10,2), halves rounded away from zero
 
 # Landing columns every feed table carries next to its data values.
 LANDING_COLUMNS = ("batch_id", "line_no", "landed_at")
@@ -28,7 +29,7 @@ class FeedColumn:
 
     @property
     def spark_type(self) -> str:
-        return {TEXT: "string", INT: "int", DOUBLE: "double"}[self.kind]
+        return {TEXT: "string", INT: "int", DOUBLE: "double", MONEY: "decimal(10,2)"}[self.kind]
 
 
 @dataclass(frozen=True)
@@ -163,6 +164,23 @@ ORDER_ITEMS = FeedSpec(
     truncate=True,
 )
 
+# Order items with prices and shipping kept to the cent instead of truncated.
+ORDER_ITEMS_EXACT = FeedSpec(
+    "order_item_feed",
+    "order_item",
+    (
+        _t("order_id", 32),
+        _i("order_item_id"),
+        _t("product_id", 32),
+        _t("seller_id", 32),
+        _t("pickup_limit_date", 26),
+        FeedColumn("price", MONEY),
+        FeedColumn("shipping_cost", MONEY),
+    ),
+    key=("order_id", "order_item_id"),
+    truncate=True,
+)
+
 PAYMENTS = FeedSpec(
     "payment_feed",
     "payment",
