@@ -15,13 +15,17 @@ BLANK_OR_NULL = r"(?i)^\s*(null)?\s*\z"
 # fraction alone), an optional exponent, surrounding white space allowed.
 NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
+# The characters regular expressions call white space (\s): space, tab, line
+# feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
 INT_MIN = -2147483648
 INT_MAX = 2147483647
 
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (tabs and newlines too, unlike ``trim``)."""
-    return F.regexp_replace(c, r"^\s+|\s+\z", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_blank_or_null(c: Column) -> Column:

@@ -63,14 +63,14 @@ def payment_share(fact_payment: DataFrame) -> DataFrame:
     ).orderBy(F.desc("NumberOfPayments"), "PaymentType")
 
 
-def _sales_with_category(fact_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+def sales_with_category(fact_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
     products = dim_product.select(F.col("ProductID").alias("_pid"), F.col("ProductCategory").alias("category"))
     return fact_sales.join(products, fact_sales["ProductID"] == products["_pid"], "inner").drop("_pid")
 
 
 def top_categories(fact_sales: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFrame:
     """The k categories with the most sales lines, with items and revenue."""
-    grouped = _sales_with_category(fact_sales, dim_product).groupBy("category").agg(
+    grouped = sales_with_category(fact_sales, dim_product).groupBy("category").agg(
         F.count(F.lit(1)).alias("items"), _money_total("Price").alias("revenue")
     )
     ranked = grouped.withColumn(
@@ -82,7 +82,7 @@ def top_categories(fact_sales: DataFrame, dim_product: DataFrame, k: int = 10) -
 def category_seasonality(fact_sales: DataFrame, dim_product: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Each category's sales lines by season and their share of the category."""
     days = dim_time.select(F.col("TimeKey").alias("_tk"), F.col("Month").alias("_month"))
-    sales = _sales_with_category(fact_sales, dim_product)
+    sales = sales_with_category(fact_sales, dim_product)
     joined = sales.join(days, sales["TimeKey"] == days["_tk"], "left")
     grouped = joined.groupBy("category", cal.season_of(F.col("_month")).alias("season")).agg(
         F.count(F.lit(1)).alias("items")
@@ -196,7 +196,7 @@ def state_flows(fact_sales: DataFrame, dim_user: DataFrame, dim_seller: DataFram
 def feedback_by_category(fact_feedback: DataFrame, fact_sales: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Mean score of feedback whose order holds each category (each feedback once per category)."""
     order_cats = (
-        _sales_with_category(fact_sales, dim_product).select(F.col("OrderID").alias("_oid"), "category").distinct()
+        sales_with_category(fact_sales, dim_product).select(F.col("OrderID").alias("_oid"), "category").distinct()
     )
     fb = fact_feedback.select("FeedbackID", "OrderID", "FeedbackScore")
     joined = fb.join(order_cats, fb["OrderID"] == order_cats["_oid"], "inner")

@@ -35,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions import cleaning as C
+from emporium.session import checkpoint_root
 from emporium.specs import DOUBLE, INT, LANDING_COLUMNS, MONEY, TEXT, FeedSpec
 
 DISPOSITIONS = ("new", "duplicate", "collision", "batch_repeat", "rejected")
@@ -76,65 +77,105 @@ def clean_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     ``failed_columns`` (array, declared order), ``raw`` (JSON text of the
     original values, rejected lines only), ``row_hash``, and the internal
     ``_rawkey`` / ``_ckey`` key encodings.
+
+    The work is split into three projections - parse, decide, encode - so each
+    regular expression and cast is evaluated once per value and referenced by
+    name afterwards, instead of being repeated inside every expression that
+    needs it.  All three run in the same whole-stage generated code.
     """
     present = set(lines.columns)
-    raw = {c.name: (F.col(c.name) if c.name in present else F.lit(None).cast("string")) for c in spec.columns}
+    raw_name = {c.name: f"_raw_{c.name}" for c in spec.columns}
 
-    cleaned: dict[str, Column] = {}
-    failed: dict[str, Column] = {}
+    # 1. parse: raw texts plus the per-value facts every later rule needs
+    parsed: list[Column] = [F.col(c) for c in LANDING_COLUMNS]
+    for col in spec.columns:
+        r = F.col(col.name) if col.name in present else F.lit(None).cast("string")
+        parsed.append(r.alias(raw_name[col.name]))
+        if col.kind in (INT, DOUBLE, MONEY):
+            parsed.append(C.is_number_text(r).alias(f"_num_{col.name}"))
+            parsed.append(C.is_blank_or_null(r).alias(f"_blank_{col.name}"))
+            parsed.append(C.strip_ws(r).try_cast("decimal(38,18)").alias(f"_dec_{col.name}"))
+    df = lines.select(*parsed)
+
+    # 2. decide: the cleaned value and whether the value fails its rule
+    decided: list[Column] = [F.col(c) for c in LANDING_COLUMNS] + [F.col(n) for n in raw_name.values()]
     pre_cut: dict[str, Column] = {}
     for col in spec.columns:
-        r = raw[col.name]
-        if col.kind == INT:
-            fail = C.int_failed(r)
-            value = C.int_value(r)
-        elif col.kind == DOUBLE:
-            fail = C.double_failed(r)
-            value = C.double_value(r)
-        elif col.kind == MONEY:
-            fail = C.money_failed(r)
-            value = C.money_value(r)
+        r = F.col(raw_name[col.name])
+        if col.kind in (INT, DOUBLE, MONEY):
+            num, blank, dec = F.col(f"_num_{col.name}"), F.col(f"_blank_{col.name}"), F.col(f"_dec_{col.name}")
+            if col.kind == INT:
+                whole = dec.try_cast("bigint")
+                fits = whole.between(C.INT_MIN, C.INT_MAX)
+                value = F.when(num & fits, whole.cast("int"))
+                fail = ~blank & (~num | ~F.coalesce(fits, F.lit(False)))
+            elif col.kind == DOUBLE:
+                value = F.when(num, C.strip_ws(r).try_cast("double"))
+                fail = ~blank & ~num
+            else:
+                value = F.when(num, F.round(dec, 2).try_cast("decimal(10,2)"))
+                fail = ~blank & value.isNull()
         else:
             value = r
-            if spec.truncate or col.width is None:
-                fail = F.lit(False)
-            else:
-                fail = C.too_long(r, col.width)
+            fail = F.lit(False) if (spec.truncate or col.width is None) else C.too_long(r, col.width)
         pre_cut[col.name] = value
         if col.kind == TEXT and col.width is not None and spec.truncate:
             value = C.cut(r, col.width)
         if col.name in spec.key:
             fail = fail | value.isNull()
-        failed[col.name] = fail
-        cleaned[col.name] = F.when(~fail, value)
+        decided += [fail.alias(f"_fail_{col.name}"), value.alias(f"_val_{col.name}")]
+        if spec.key_has_number and col.name in spec.key:
+            decided.append(pre_cut[col.name].alias(f"_pre_{col.name}"))
+    df = df.select(*decided)
 
+    # 3. encode: cleaned columns, failed names, digests and the quarantine text
     failed_names = F.array_compact(
-        F.array(*[F.when(failed[c.name], F.lit(c.name)) for c in spec.columns])
+        F.array(*[F.when(F.col(f"_fail_{c.name}"), F.lit(c.name)) for c in spec.columns])
     )
+    cleaned = {c.name: F.when(~F.col(f"_fail_{c.name}"), F.col(f"_val_{c.name}")) for c in spec.columns}
+    raw = {c.name: F.col(raw_name[c.name]) for c in spec.columns}
     if spec.hash_raw:
         digest = C.row_digest([(raw[c.name], TEXT) for c in spec.columns])
     else:
-        digest = C.row_digest([(cleaned[c.name], c.kind) for c in spec.columns])
-
-    rejected = F.size(failed_names) > 0
+        digest = C.row_digest([(F.col(c.name), c.kind) for c in spec.columns])
     raw_json = F.to_json(
         F.struct(*[raw[c.name].alias(c.name) for c in spec.columns]),
         {"ignoreNullFields": "false"},
     )
-    out = lines.select(
+    rejected = F.greatest(*[F.col(f"_fail_{c.name}") for c in spec.columns], F.lit(False))
+    encoded = df.select(
         *[F.col(c) for c in LANDING_COLUMNS],
         *[cleaned[c.name].alias(c.name) for c in spec.columns],
+        *raw.values(),
+        *([F.col(f"_pre_{k}") for k in spec.key] if spec.key_has_number else []),
         failed_names.alias("failed_columns"),
         F.when(rejected, raw_json).alias("raw"),
+    )
+    return encoded.select(
+        *[F.col(c) for c in LANDING_COLUMNS],
+        *[F.col(c.name) for c in spec.columns],
+        "failed_columns",
+        "raw",
         digest.alias("row_hash"),
         C.row_digest([(raw[k], TEXT) for k in spec.key]).alias("_rawkey") if spec.key else F.lit(None).alias("_rawkey"),
         (
-            C.row_digest([(pre_cut[k], spec.column(k).kind) for k in spec.key])
+            C.row_digest([(F.col(f"_pre_{k}"), spec.column(k).kind) for k in spec.key])
             if spec.key_has_number
             else F.lit(None).cast("string")
         ).alias("_ckey"),
     )
-    return out
+
+
+def _materialized(df: DataFrame) -> DataFrame:
+    """Write the cleaned lines once to the shared checkpoint folder.
+
+    Every later step (first-line flags, version facts, the joins back) reads
+    the cleaned lines again; without this each of those branches would rerun
+    the scan and all the parsing expressions.  A reliable checkpoint also
+    cuts the lineage, so a lost executor costs a re-read, not a re-parse.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _first_line_flag(df: DataFrame, group: list[str], flag: str) -> DataFrame:
@@ -163,7 +204,7 @@ def classify(lines: DataFrame, spec: FeedSpec, history: DataFrame | None = None)
     ``row_hash``, ``failed_columns`` and ``raw`` (for the quarantine), and the
     generated id column for feeds without a key.
     """
-    df = clean_lines(lines, spec)
+    df = _materialized(clean_lines(lines, spec))
     rejected = F.size("failed_columns") > 0
 
     if not spec.key:
@@ -233,6 +274,14 @@ def _finish(df: DataFrame, spec: FeedSpec) -> DataFrame:
     return df.select(*cols)
 
 
+def labelled_columns(spec: FeedSpec) -> list[str]:
+    """All columns of a labelled result, in order (what a staging run stores)."""
+    cols = [*LANDING_COLUMNS, "disposition"]
+    if spec.generated_id:
+        cols.append(spec.generated_id)
+    return cols + spec.names + ["row_hash", "failed_columns", "raw"]
+
+
 def output_columns(spec: FeedSpec) -> list[str]:
     """Columns of a staging result as reported to users, in order."""
     cols = [*LANDING_COLUMNS, "disposition"]

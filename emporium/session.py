@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,15 +31,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when it is unset: work folders must be on storage every executor
-    sees, never a machine-local temporary folder.
+    The setting is read from the session and also installed as the
+    context's checkpoint folder.  When it is unset, a single-machine
+    (``local``) session gets a fresh private folder; any other session raises,
+    because work folders must be on storage every executor sees.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for work tables")
-    return root.rstrip("/")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for work tables")
+        root = tempfile.mkdtemp(prefix="emporium-work-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    root = root.rstrip("/")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the checkpoint root for one run of a job."""
+    """A fresh folder name under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/emporium-{purpose}-{uuid.uuid4().hex[:12]}"
