@@ -31,7 +31,7 @@ def _days_in_month(y: Column, m: Column) -> Column:
 def _fields(c: Column, shape: str, order: tuple[int, ...]) -> list[Column]:
     # order maps (year, month, day, hour, minute, second) to capture groups; 0 = none
     return [
-        F.regexp_extract(c, shape, g).cast("int") if g else F.lit(0)
+        F.regexp_extract(c, shape, g).try_cast("int") if g else F.lit(0)
         for g in order
     ]
 
