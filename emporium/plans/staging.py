@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import staging as S
-from emporium.sources.feeds import read_feed
+from emporium.sources.feeds import feed_path, read_feed
 from emporium.specs import (
     FEEDBACK,
     ORDER_ITEMS,
@@ -25,9 +25,40 @@ from emporium.specs import (
 )
 
 
+# Labelled feeds already planned in this session, by feed file and its state.
+_LABELLED: dict[tuple, DataFrame] = {}
+
+
+def _file_state(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and modification times of the files under ``path``.
+
+    Only file-system metadata is listed (no data is read); a changed or
+    re-written feed gives a different state, so it is labelled afresh.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    state = []
+    while files.hasNext():
+        f = files.next()
+        state.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(state))
+
+
 def labelled(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
-    """Every line of the feed with its disposition and the quarantine columns."""
-    return S.classify(read_feed(spark, feed_dir, spec), spec)
+    """Every line of the feed with its disposition and the quarantine columns.
+
+    Jobs that build several tables from one feed (the order dimension, the
+    calendar and the sales fact all start from staged orders) share one
+    labelling per session: its cleaned lines are checkpointed once and every
+    later plan reads them.
+    """
+    path = feed_path(feed_dir, spec.feed)
+    key = (spark.sparkContext.applicationId, spec.feed, _file_state(spark, path))
+    if key not in _LABELLED:
+        _LABELLED[key] = S.classify(read_feed(spark, feed_dir, spec), spec)
+    return _LABELLED[key]
 
 
 def staged(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
