@@ -41,7 +41,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; configure a shared folder for work tables")
         root = tempfile.mkdtemp(prefix="emporium-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
     root = root.rstrip("/")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

@@ -109,12 +109,31 @@ class StageStore:
             "feed", "batch_id", "landed_at", "disposition", "lines"
         )
 
+    def derived_path(self, name: str, feed: str) -> str:
+        return f"{self.root}/derived/{name}/{feed}"
+
+    def derived(self, name: str, spec: FeedSpec) -> DataFrame | None:
+        """A table each run derived from its own lines, over committed runs only."""
+        df = self._read(self.derived_path(name, spec.feed))
+        if df is None:
+            return None
+        return df.join(self.committed_runs(spec.feed), "run", "left_semi").drop("run")
+
     # -- writing ---------------------------------------------------------------
-    def write_run(self, spec: FeedSpec, labelled: DataFrame, run: str, commit: bool = True) -> None:
-        """Write one run's labelled lines and summary, then commit its loads.
+    def write_run(
+        self,
+        spec: FeedSpec,
+        labelled: DataFrame,
+        run: str,
+        commit: bool = True,
+        derived: dict | None = None,
+    ) -> None:
+        """Write one run's labelled lines, summary and derived tables, then commit its loads.
 
         With ``commit=False`` the files are written but no reader sees them,
         which is what a run that stopped before its commit leaves behind.
+        ``derived`` maps a table name to a function of the run's written
+        lines; each result is stored under the run before the commit.
         """
         lines_dir = f"{self.lines_path(spec.feed)}/run={run}"
         labelled.select(*S.labelled_columns(spec)).write.mode("overwrite").partitionBy("disposition").parquet(
@@ -122,6 +141,8 @@ class StageStore:
         )
         written = self.spark.read.parquet(lines_dir)
         S.load_counts(written, spec).write.mode("overwrite").parquet(f"{self.summary_path(spec.feed)}/run={run}")
+        for name, build in (derived or {}).items():
+            build(written).write.mode("overwrite").parquet(f"{self.derived_path(name, spec.feed)}/run={run}")
         if commit:
             self.commit(spec, written, run)
 
@@ -130,7 +151,9 @@ class StageStore:
         record = loads.select(F.lit(spec.feed).alias("feed"), F.lit(run).alias("run"), "batch_id", "landed_at")
         record.coalesce(1).write.mode("append").parquet(self.commits_path)
 
-    def stage_pending(self, spec: FeedSpec, feed_lines: DataFrame, run: str | None = None) -> str | None:
+    def stage_pending(
+        self, spec: FeedSpec, feed_lines: DataFrame, run: str | None = None, derived: dict | None = None
+    ) -> str | None:
         """Stage every load of ``feed_lines`` that is not committed yet, as one run.
 
         Committed loads are skipped, so a restart never applies a load twice;
@@ -144,5 +167,5 @@ class StageStore:
             return None
         run = run or new_run_id()
         history = self.stage(spec)
-        self.write_run(spec, S.classify(pending, spec, history), run)
+        self.write_run(spec, S.classify(pending, spec, history), run, derived=derived)
         return run

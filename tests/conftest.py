@@ -17,6 +17,7 @@ def sf_dir(sf: str) -> str:
 def spark():
     session = (
         SparkSession.builder.master("local[8]")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="emporium-ckpt-"))
         .appName("emporium-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
@@ -26,8 +27,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="emporium-ckpt-"))
     session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     yield session
 
