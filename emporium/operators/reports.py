@@ -298,3 +298,35 @@ def order_reconciliation(stage_item: DataFrame, stage_payment: DataFrame) -> Dat
         F.col("paid_total").cast("bigint").alias("paid_total"),
         F.coalesce(F.col("items_total") == F.col("paid_total"), F.lit(False)).alias("balanced"),
     )
+
+
+# Reference SQL of the first three reports over the warehouse tables, as an
+# analyst would write it; the tests run it over the same tables and compare.
+PEAK_SEASON_SQL = """
+SELECT CASE WHEN month(OrderDate) IN (12, 1, 2) THEN 'Winter'
+            WHEN month(OrderDate) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(OrderDate) IN (6, 7, 8) THEN 'Summer'
+            ELSE 'Fall' END AS Season,
+       count(*) AS TotalOrders
+FROM Dim_Order
+GROUP BY 1
+ORDER BY TotalOrders DESC
+"""
+
+PEAK_MONTH_SQL = """
+SELECT month(OrderDate) AS MonthNumber, count(*) AS TotalOrders
+FROM Dim_Order
+GROUP BY 1
+ORDER BY TotalOrders DESC
+"""
+
+PAYMENT_SHARE_SQL = """
+SELECT PaymentType,
+       count(*) AS NumberOfPayments,
+       CAST(round(CAST(count(*) AS DECIMAL(38, 10)) * 100
+                  / CAST((SELECT count(*) FROM Fact_Payment) AS DECIMAL(38, 10)), 2) AS DECIMAL(5, 2))
+         AS PercentageOfTotal
+FROM Fact_Payment
+GROUP BY PaymentType
+ORDER BY NumberOfPayments DESC
+"""
