@@ -166,6 +166,20 @@ def clean_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     )
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Spread an input read as fewer partitions than there are cores.
+
+    A feed delivered as a few large unsplittable files is read by a few
+    tasks; a round-robin repartition lets every core parse it.  Inputs that
+    already have enough partitions (the normal case for big feeds) are left
+    as they are, so no extra shuffle is added at scale.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores)
+    return lines
+
+
 def _materialized(df: DataFrame) -> DataFrame:
     """Write the cleaned lines once to the shared checkpoint folder.
 
@@ -204,7 +218,7 @@ def classify(lines: DataFrame, spec: FeedSpec, history: DataFrame | None = None)
     ``row_hash``, ``failed_columns`` and ``raw`` (for the quarantine), and the
     generated id column for feeds without a key.
     """
-    df = _materialized(clean_lines(lines, spec))
+    df = _materialized(clean_lines(_spread(lines), spec))
     rejected = F.size("failed_columns") > 0
 
     if not spec.key:

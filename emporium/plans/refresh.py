@@ -34,7 +34,7 @@ from emporium.specs import (
     USERS,
     FeedSpec,
 )
-from emporium.plans.loading import stage_all
+from emporium.plans.loading import in_parallel, stage_all
 
 # Warehouse tables: name, builder over stage tables, key columns.
 WAREHOUSE_TABLES = (
@@ -131,11 +131,18 @@ def warehouse_refresh(
 
     version = f"v-{uuid.uuid4().hex[:12]}"
     written: dict[str, DataFrame] = {}
-    for name, build, _ in WAREHOUSE_TABLES:  # dimensions come first in the list
+
+    def write(name: str, build) -> None:
         path = f"{root}/warehouse/{name}/version={version}"
         build(stage).write.mode("overwrite").parquet(path)
         written[name] = spark.read.parquet(path)
 
+    # dimensions first, then facts; the tables of each group are independent
+    dimensions = [(n, b) for n, b, _ in WAREHOUSE_TABLES if n.startswith("Dim_")]
+    facts = [(n, b) for n, b, _ in WAREHOUSE_TABLES if not n.startswith("Dim_")]
+    in_parallel([(lambda n=n, b=b: write(n, b)) for n, b in dimensions])
+    in_parallel([(lambda n=n, b=b: write(n, b)) for n, b in facts])
+
     fact = written["Fact_SalesLineItem"]
     dims = {
         "order": written["Dim_Order"],
@@ -145,11 +152,13 @@ def warehouse_refresh(
         "time": written["Dim_Time"],
     }
     fk_count = K.foreign_key_violations(fact, dims).count()
-    rows = []
-    for name, _, key in WAREHOUSE_TABLES:
+
+    def check(name: str, key: list[str]) -> tuple:
         table = written[name]
         key_count = K.key_violation_count(table, key).first()["key_violations"]
-        rows.append((name, table.count(), key_count, fk_count if name == "Fact_SalesLineItem" else 0))
+        return (name, table.count(), key_count, fk_count if name == "Fact_SalesLineItem" else 0)
+
+    rows = in_parallel([(lambda n=n, k=k: check(n, k)) for n, _, k in WAREHOUSE_TABLES])
 
     if not report and any(kv or fv for _, _, kv, fv in rows):
         raise KeyViolation(f"warehouse version {version} breaks its checks; not published")

@@ -4,7 +4,7 @@ Layout under ``root`` (any Hadoop-compatible path)::
 
     lines/<feed>/run=<run>/disposition=<d>/   labelled lines of one staging run
     summary/<feed>/run=<run>/                  per-load disposition counts of that run
-    _commits/                                  one row per committed load: feed, run, batch_id, landed_at
+    _commits/<feed>/                           one row per committed load: feed, run, batch_id, landed_at
 
 A *run* stages one or more whole loads of a feed.  It writes its lines once,
 partitioned by disposition, so the stage table (``new``), the archive
@@ -58,9 +58,9 @@ class StageStore:
     def summary_path(self, feed: str) -> str:
         return f"{self.root}/summary/{feed}"
 
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/_commits"
+    def commits_path(self, feed: str) -> str:
+        # one log folder per feed, so runs of different feeds can commit concurrently
+        return f"{self.root}/_commits/{feed}"
 
     # -- reading ---------------------------------------------------------------
     def _read(self, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -75,8 +75,9 @@ class StageStore:
 
     def commits(self, feed: str | None = None) -> DataFrame:
         """Committed loads: feed, run, batch_id, landed_at."""
-        log = self._read(self.commits_path, COMMIT_SCHEMA)
-        return log if feed is None else log.where(F.col("feed") == feed)
+        if feed is None:
+            return self._read(f"{self.root}/_commits/*", COMMIT_SCHEMA)
+        return self._read(self.commits_path(feed), COMMIT_SCHEMA).where(F.col("feed") == feed)
 
     def committed_runs(self, feed: str) -> DataFrame:
         return self.commits(feed).select("run").distinct()
@@ -149,7 +150,7 @@ class StageStore:
     def commit(self, spec: FeedSpec, written: DataFrame, run: str) -> None:
         loads = written.select("batch_id", "landed_at").distinct()
         record = loads.select(F.lit(spec.feed).alias("feed"), F.lit(run).alias("run"), "batch_id", "landed_at")
-        record.coalesce(1).write.mode("append").parquet(self.commits_path)
+        record.coalesce(1).write.mode("append").parquet(self.commits_path(spec.feed))
 
     def stage_pending(
         self, spec: FeedSpec, feed_lines: DataFrame, run: str | None = None, derived: dict | None = None
