@@ -63,28 +63,30 @@ def foreign_key_violations(fact_sales: DataFrame, dims: dict[str, DataFrame]) ->
     """Sales lines whose non-null reference is absent from its dimension.
 
     ``dims`` maps each reference name (order, product, user, seller, time) to
-    its dimension.  Every check is a left anti-join on the key alone; the
-    dimension side is deduplicated first so it is one row per key.
+    its dimension.  The fact is scanned once: each line yields one
+    (reference, value) pair per reference, and all pairs meet the union of
+    the dimension keys, tagged the same way and deduplicated, in a single
+    left anti-join on (reference, value).  A hot value (the busiest seller)
+    is a skewed left side that adaptive execution splits.
     """
-    parts = []
-    for name, fact_col, dim_col in SALES_REFERENCES:
-        keys = dims[name].select(F.col(dim_col).alias("_ref")).distinct()
-        lines = fact_sales.where(F.col(fact_col).isNotNull()).select(
-            "OrderID", "LineItemNumber", F.col(fact_col).alias("_ref")
-        )
-        missing = lines.join(keys, "_ref", "left_anti")
-        parts.append(
-            missing.select(
-                "OrderID",
-                "LineItemNumber",
-                F.lit(name).alias("reference"),
-                F.col("_ref").cast("string").alias("value"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = F.array(
+        *[
+            F.struct(F.lit(name).alias("reference"), F.col(fact_col).cast("string").alias("value"))
+            for name, fact_col, _ in SALES_REFERENCES
+        ]
+    )
+    refs = (
+        fact_sales.select("OrderID", "LineItemNumber", F.explode(pairs).alias("_r"))
+        .select("OrderID", "LineItemNumber", "_r.reference", "_r.value")
+        .where(F.col("value").isNotNull())
+    )
+    keys = None
+    for name, _, dim_col in SALES_REFERENCES:
+        part = dims[name].select(F.lit(name).alias("reference"), F.col(dim_col).cast("string").alias("value"))
+        keys = part if keys is None else keys.unionByName(part)
+    return refs.join(keys.distinct(), ["reference", "value"], "left_anti").select(
+        "OrderID", "LineItemNumber", "reference", "value"
+    )
 
 
 def key_violation_count(table: DataFrame, key: list[str]) -> DataFrame:
