@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import staging as S
+from emporium.session import checkpoint_root
 from emporium.sources.feeds import feed_path, read_feed
 from emporium.specs import (
     FEEDBACK,
@@ -51,13 +52,15 @@ def labelled(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
 
     Jobs that build several tables from one feed (the order dimension, the
     calendar and the sales fact all start from staged orders) share one
-    labelling per session: its cleaned lines are checkpointed once and every
-    later plan reads them.
+    labelling per session: the labelled lines are checkpointed once to the
+    shared checkpoint folder and every later plan reads them, instead of
+    repeating the classification's aggregates and joins per consumer.
     """
     path = feed_path(feed_dir, spec.feed)
     key = (spark.sparkContext.applicationId, spec.feed, _file_state(spark, path))
     if key not in _LABELLED:
-        _LABELLED[key] = S.classify(read_feed(spark, feed_dir, spec), spec)
+        checkpoint_root(spark)
+        _LABELLED[key] = S.classify(read_feed(spark, feed_dir, spec), spec).checkpoint(eager=True)
     return _LABELLED[key]
 
 
