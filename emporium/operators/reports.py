@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions import calendar as cal
 from emporium.functions import dates
+from emporium.operators.surrogate import dense_sequence
 
 MONEY_SUM = "decimal(20,2)"
 
@@ -73,10 +74,13 @@ def top_categories(fact_sales: DataFrame, dim_product: DataFrame, k: int = 10) -
     grouped = sales_with_category(fact_sales, dim_product).groupBy("category").agg(
         F.count(F.lit(1)).alias("items"), _money_total("Price").alias("revenue")
     )
-    ranked = grouped.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("items"), F.asc("category"))).cast("int")
+    # a top-k sort keeps k rows per partition (TakeOrderedAndProject); the
+    # rank window then sees only those k rows
+    top = grouped.orderBy(F.desc("items"), F.asc_nulls_first("category")).limit(k)
+    ranked = top.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.desc("items"), F.asc_nulls_first("category"))).cast("int")
     )
-    return ranked.where(F.col("rank") <= k).orderBy("rank")
+    return ranked.orderBy("rank")
 
 
 def category_seasonality(fact_sales: DataFrame, dim_product: DataFrame, dim_time: DataFrame) -> DataFrame:
@@ -179,7 +183,21 @@ def seller_ranking(fact_sales: DataFrame) -> DataFrame:
         F.countDistinct("OrderID").alias("orders"),
         _money_total("Price").alias("revenue"),
     )
-    return per_seller.withColumn("rank", F.rank().over(Window.orderBy(F.desc("revenue"))).cast("int"))
+    return ranked_by(per_seller, "revenue", "SellerID")
+
+
+def ranked_by(rows: DataFrame, measure: str, tie_break: str) -> DataFrame:
+    """Add ``rank``: 1 + the number of rows with a strictly greater ``measure``.
+
+    A global rank without a single-partition window: rows are numbered in
+    descending order by a range-partitioned sort (see ``dense_sequence``),
+    and each measure value takes the lowest position among its rows, found by
+    a partially aggregated ``min`` and joined back.
+    """
+    keyed = rows.withColumn("_desc", -F.col(measure))
+    numbered = dense_sequence(keyed, ["_desc", tie_break], "_position")
+    firsts = numbered.groupBy("_desc").agg(F.min("_position").alias("rank"))
+    return numbered.join(firsts, "_desc", "inner").select(*rows.columns, F.col("rank").cast("int").alias("rank"))
 
 
 def state_flows(fact_sales: DataFrame, dim_user: DataFrame, dim_seller: DataFrame) -> DataFrame:
