@@ -348,3 +348,12 @@ FROM Fact_Payment
 GROUP BY PaymentType
 ORDER BY NumberOfPayments DESC
 """
+
+SELLER_RANKING_SQL = """
+SELECT SellerID, count(*) AS items, count(DISTINCT OrderID) AS orders,
+       CAST(coalesce(sum(Price), 0) AS DECIMAL(20, 2)) AS revenue,
+       rank() OVER (ORDER BY coalesce(sum(Price), 0) DESC) AS rank
+FROM Fact_SalesLineItem
+WHERE SellerID IS NOT NULL
+GROUP BY SellerID
+"""

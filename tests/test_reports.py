@@ -14,6 +14,7 @@ def _rows(df, cols):
 def views(spark, sf001):
     PW.dim_order(spark, sf001).createOrReplaceTempView("Dim_Order")
     PW.fact_payment(spark, sf001).createOrReplaceTempView("Fact_Payment")
+    PW.fact_sales(spark, sf001).createOrReplaceTempView("Fact_SalesLineItem")
     return spark
 
 
@@ -41,3 +42,21 @@ def test_payment_share(views):
     assert _rows(got, cols) == _rows(want, cols)
     assert abs(float(sum(r["PercentageOfTotal"] for r in got.collect())) - 100) < 0.05
     assert got.schema["PercentageOfTotal"].dataType.simpleString() == "decimal(5,2)"
+
+
+def test_seller_ranking(views):
+    got = R.seller_ranking(views.table("Fact_SalesLineItem"))
+    want = views.sql(R.SELLER_RANKING_SQL)
+    cols = ["SellerID", "items", "orders", "revenue", "rank"]
+    assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_heavy_hitters_are_exact_shares(views):
+    from emporium.operators import sketches
+
+    sales = views.table("Fact_SalesLineItem").where("SellerID IS NOT NULL")
+    got = {r["SellerID"]: r["share"] for r in sketches.heavy_hitters(sales, "SellerID", 0.01).collect()}
+    total = sales.count()
+    exact = {r["SellerID"]: r["n"] / total for r in sales.groupBy("SellerID").agg({"*": "count"}).toDF("SellerID", "n").collect()}
+    assert set(got) == {s for s, v in exact.items() if v >= 0.01}
+    assert all(abs(got[s] - exact[s]) < 1e-12 for s in got)
