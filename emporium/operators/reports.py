@@ -318,7 +318,7 @@ def order_reconciliation(stage_item: DataFrame, stage_payment: DataFrame) -> Dat
     )
 
 
-# Reference SQL of the first three reports over the warehouse tables, as an
+# Plain SQL of the first reports over the warehouse tables, as an
 # analyst would write it; the tests run it over the same tables and compare.
 PEAK_SEASON_SQL = """
 SELECT CASE WHEN month(OrderDate) IN (12, 1, 2) THEN 'Winter'

@@ -1,4 +1,4 @@
-"""Reports against their reference SQL over the same warehouse tables."""
+"""Reports against plain SQL statements of the same questions over the same warehouse tables."""
 
 import pytest
 
