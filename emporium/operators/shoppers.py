@@ -4,11 +4,11 @@ Both use Spark ML pipelines, so feature preparation, training (iterative
 tree-aggregated passes over the partitions) and scoring all run on the
 executors; nothing is collected to the driver but the model coefficients.
 
-Features are the page counts and durations (durations on a log scale, since
-they are heavy-tailed), the bounce, exit and page-value rates, the special-day
-closeness, and the month, visitor type and weekend flag one-hot encoded.
-Blank values become 0 with a missing flag.  The purchase label, ``Revenue``,
-is never a feature.
+Numeric features are the page counts and durations (durations on a log
+scale, since they are heavy-tailed), the bounce, exit and page-value rates
+and the special-day closeness; blank values become 0 with a missing flag.
+Segments use the browsing measures; the purchase model uses page value and
+how sessions end.  The purchase label, ``Revenue``, is never a feature.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 COUNTS = ("Administrative", "Informational", "ProductRelated")
 DURATIONS = ("Administrative_Duration", "Informational_Duration", "ProductRelated_Duration")
 RATES = ("BounceRates", "ExitRates", "PageValues", "SpecialDay")
-CATEGORIES = ("Month", "VisitorType", "Weekend")
 BEHAVIOUR = COUNTS + DURATIONS + ("BounceRates", "ExitRates", "PageValues")
 
 
@@ -43,22 +42,16 @@ def numeric_features(sessions: DataFrame) -> DataFrame:
     return sessions.select("*", *cols)
 
 
-def _numeric_names(df: DataFrame) -> list[str]:
-    return [c for c in df.columns if c.startswith("f_")]
-
-
-def _category_stages() -> list:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CATEGORIES]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_ix" for c in CATEGORIES], outputCols=[f"{c}_oh" for c in CATEGORIES], handleInvalid="keep"
-    )
-    return [*indexers, encoder]
-
-
 def purchase_label(sessions: DataFrame) -> DataFrame:
     return sessions.withColumn("label", (F.col("Revenue") == "TRUE").cast("double"))
 
 
+# The purchase model's inputs: how much the visited pages are worth and how
+# sessions end.  Held-out comparisons showed page counts, durations and the
+# calendar one-hots add noise rather than signal to a linear model.
+PURCHASE_FEATURES = ("f_log_PageValues", "f_has_PageValues", "f_PageValues", "f_ExitRates", "f_BounceRates")
+
+
 def fit_purchase_model(train: DataFrame, reg: float = 0.001, max_iter: int = 200):
     """Logistic regression on standardized features; returns a fitted pipeline.
 
@@ -66,12 +59,10 @@ def fit_purchase_model(train: DataFrame, reg: float = 0.001, max_iter: int = 200
     and settings give the same scores.
     """
     prepared = numeric_features(purchase_label(train))
-    assembler = VectorAssembler(
-        inputCols=_numeric_names(prepared) + [f"{c}_oh" for c in CATEGORIES], outputCol="raw_features"
-    )
+    assembler = VectorAssembler(inputCols=list(PURCHASE_FEATURES), outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter)
-    return Pipeline(stages=[*_category_stages(), assembler, scaler, lr]).fit(prepared)
+    return Pipeline(stages=[assembler, scaler, lr]).fit(prepared)
 
 
 def score_purchase(model, sessions: DataFrame, keep: list[str]) -> DataFrame:
