@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions import cleaning as C
 from emporium.functions import dates
-from emporium.specs import INT, TEXT, FeedSpec
+from emporium.specs import INT, KEYED_FEEDS, TEXT, FeedSpec
 
 _LINE_ID = ("batch_id", "line_no", "landed_at")
 
@@ -180,3 +180,19 @@ def orphan_items(stage_item: DataFrame, stage_order: DataFrame) -> DataFrame:
         "order_item_id",
         F.when(F.col("_oid").isNull(), F.lit("no_order")).otherwise(F.lit("bad_order_date")).alias("reason"),
     )
+
+
+def _primary_key_sql(spec: FeedSpec) -> str:
+    keys = ", ".join(spec.key)
+    values = ", ".join(spec.names)
+    null_part = " OR ".join(f"{k} IS NULL" for k in spec.key)
+    return (
+        f"SELECT '{spec.feed}' AS feed, [{keys}] AS key_value, count(*) AS lines, "
+        f"count(DISTINCT row({values})) AS versions FROM {spec.feed} "
+        f"GROUP BY {keys} HAVING count(*) > 1 OR bool_or({null_part})"
+    )
+
+
+# Plain SQL (DuckDB dialect) of the primary-key check over the raw feed tables,
+# one SELECT per keyed feed; the tests compare it with primary_key_violations.
+PRIMARY_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(_primary_key_sql(s) for s in KEYED_FEEDS)
