@@ -192,8 +192,8 @@ def groups_of(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table
 def candidates(lists: DataFrame, boundary: int, best_only: bool, percent: int = PERCENT) -> DataFrame:
     """Pairs of sets that meet in an inverted list, belong to different tops, and may be linked.
 
-    With ``best_only`` each set brings at most its most promising partner from a
-    list.  Pairs of two small sets are left to their subsets.
+    With ``best_only`` each set brings at most its most promising partner from
+    a list.  Pairs of two small sets are left to their subsets.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,6 +226,50 @@ def candidates(lists: DataFrame, boundary: int, best_only: bool, percent: int =
     return columns.repartition("element", "low", "high").sortWithinPartitions("element", "low", "high").mapInArrow(run, "a long, b long").distinct()
 
 
+def packed(tokens: np.ndarray) -> bytes:
+    """The upper five bytes of each element: enough to tell those of two sets apart."""
+    return tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 5, 8), np.uint8)
+    out[:, 3:] = np.frombuffer(data, np.uint8).reshape(-1, 5)
+    return out.view("<u8").ravel()
+
+
+def marked(sets: DataFrame) -> Broadcast:
+    """A table of fixed size that is true in the cell of every given ``set``, and in few others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(CELLS, bool)
+        for batch in batches:
+            cells[batch.column(0).to_numpy() % CELLS] = True
+        yield pa.RecordBatch.from_pydict({"cells": [zlib.compress(np.packbits(cells).tobytes(), 1)]})
+
+    cells = np.zeros(CELLS // 8, np.uint8)
+    for row in sets.select("set").mapInArrow(run, "cells binary").toLocalIterator():
+        cells |= np.frombuffer(zlib.decompress(row.cells), np.uint8)
+    return sets.sparkSession.sparkContext.broadcast(np.unpackbits(cells).astype(bool))
+
+
+def whole_sets(docs: DataFrame, wanted: Broadcast, words: int) -> DataFrame:
+    """All elements of the sets that are marked as wanted, and of a few more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in slices(batches):
+            rows = []
+            for text in batch.column(0).to_pylist():
+                tokens = ngram_set(text or "", words)
+                name = set_name(tokens)
+                if wanted.value[name % CELLS] and name not in seen:
+                    seen.add(name)
+                    rows.append({"set": name, "tokens": packed(tokens)})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("set", pa.int64()), ("tokens", pa.binary())]))
+
+    return docs.select(F.col("text").cast("string")).mapInArrow(run, "set long, tokens binary")
+
+
 def confirmed(pairs: DataFrame, tokens: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The pairs whose sets are similar enough."""
 
@@ -233,7 +277,7 @@ def confirmed(pairs: DataFrame, tokens: DataFrame, percent: int = PERCENT) -> Da
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
         out = []
         for a, b in zip(left, right):
-            x, y = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
+            x, y = unpacked(a.as_py()), unpacked(b.as_py())
             both = len(np.intersect1d(x, y, assume_unique=True))
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())
@@ -254,8 +298,10 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     elements = list_elements(docs, common, folder, words, percent)
 
     entries = elements.select("set", "size", F.explode("rarest").alias("element"))
-    lengths = entries.groupBy("element").agg(F.count("*").alias("members")).where("members > 1")
-    entries.join(lengths, "element").write.parquet(f"{folder}/entries")
+    # Copies meet in many lists; of the lists with the same members one is enough.
+    lists = entries.groupBy("element").agg(F.count("*").alias("members"), F.bit_xor("set").alias("x"), F.bit_xor(F.xxhash64("set")).alias("y")).where("members > 1")
+    lists = lists.groupBy("members", "x", "y").agg(F.min("element").alias("element"))
+    entries.join(lists.select("element", "members"), "element").write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
     by_size = entries.where(F.col("size") <= LARGEST_LIGHT).groupBy("size").agg(F.countDistinct("set").alias("sets"), F.sum("members").alias("scanned"))
     boundary = choose_boundary({r.size: (r.sets, r.scanned) for r in by_size.collect()}, percent)
@@ -265,15 +311,15 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     blocks = F.ceil(F.col("members") / LIST_BLOCK).cast("int")
     dealt = large.withColumn("block", F.pmod(F.xxhash64("set"), blocks).cast("int")).withColumn("with", F.explode(F.sequence(F.lit(0), blocks - 1)))
     dealt = dealt.withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with"))
-    met = large.select("set").distinct()
-    counts = elements.select("set", "counts").join(met, "set", "left_semi")
+    counts = elements.select("set", "counts").join(large.select("set"), "set", "left_semi")
 
-    # The texts behind sets that meet others, once for each set.
-    rows = sets.join(met, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    rows.join(docs.select("doc_id", "text"), "doc_id").select("set", token_bytes(F.col("text"), words).alias("tokens")).dropDuplicates(["set"]).write.parquet(f"{folder}/tokens")
+    candidates(dealt.withColumn("top", F.col("set")).join(counts, "set"), boundary, True, percent).write.parquet(f"{folder}/first-pairs")
+    first = spark.read.parquet(f"{folder}/first-pairs")
+    # Every set that may be linked to any other brought a partner, so these are all that need comparing.
+    met = first.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    whole_sets(docs, marked(met), words).join(met, "set", "left_semi").dropDuplicates(["set"]).write.parquet(f"{folder}/tokens")
     tokens = spark.read.parquet(f"{folder}/tokens")
 
-    first = candidates(dealt.withColumn("top", F.col("set")).join(counts, "set"), boundary, True, percent)
     links.union(confirmed(first, tokens, percent)).write.parquet(f"{folder}/first-links")
     links = spark.read.parquet(f"{folder}/first-links")
     tops = components(links).select(F.col("node").alias("set"), "top")
@@ -287,14 +333,6 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     return linked.union(sets.where("size = 0").select("doc_id", F.lit(0).cast("long"), "doc_id"))
 
 
-def token_bytes(text: Column, words: int) -> Column:
-    @F.arrow_udf("binary")
-    def run(part: pa.Array) -> pa.Array:
-        return pa.array([ngram_set(t.as_py() or "", words).tobytes() for t in part], pa.binary())
-
-    return run(text)
-
-
 def link_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates(read_table(spark, folder, "documents"))
