@@ -51,16 +51,16 @@ def peak_month(dim_order: DataFrame) -> DataFrame:
 def payment_share(fact_payment: DataFrame) -> DataFrame:
     """Payment rows per type and their percentage of all rows, most used first.
 
-    The percentage is computed in exact decimals and rounded half away from
-    zero to two places.
+    The percentage is computed in whole hundredths, so it is rounded only once,
+    halves upwards.
     """
     grouped = fact_payment.groupBy("PaymentType").agg(F.count(F.lit(1)).alias("NumberOfPayments"))
-    total = F.sum("NumberOfPayments").over(Window.partitionBy())
-    pct = F.col("NumberOfPayments").cast("decimal(38,10)") * 100 / total.cast("decimal(38,10)")
+    grouped = grouped.withColumn("_total", F.sum("NumberOfPayments").over(Window.partitionBy()))
+    hundredths = F.expr("(NumberOfPayments * 20000 + _total) div (2 * _total)")
     return grouped.select(
         "PaymentType",
         "NumberOfPayments",
-        F.round(pct, 2).cast("decimal(5,2)").alias("PercentageOfTotal"),
+        (hundredths.cast("decimal(5,0)") / 100).cast("decimal(5,2)").alias("PercentageOfTotal"),
     ).orderBy(F.desc("NumberOfPayments"), "PaymentType")
 
 

@@ -134,8 +134,8 @@ def fact_sales(stage_item: DataFrame, stage_order: DataFrame) -> DataFrame:
         F.col("UserID"),
         F.col("seller_id").alias("SellerID"),
         F.col("TimeKey"),
-        F.col("price").cast("decimal(10,2)").alias("Price"),
-        F.col("shipping_cost").cast("decimal(10,2)").alias("ShippingCost"),
+        F.col("price").try_cast("decimal(10,2)").alias("Price"),
+        F.col("shipping_cost").try_cast("decimal(10,2)").alias("ShippingCost"),
     )
 
 

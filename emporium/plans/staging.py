@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import staging as S
-from emporium.session import checkpoint_root
+from emporium.session import work_folder
 from emporium.sources.feeds import feed_path, read_feed
 from emporium.specs import (
     FEEDBACK,
@@ -52,15 +52,16 @@ def labelled(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
 
     Jobs that build several tables from one feed (the order dimension, the
     calendar and the sales fact all start from staged orders) share one
-    labelling per session: the labelled lines are checkpointed once to the
-    shared checkpoint folder and every later plan reads them, instead of
-    repeating the classification's aggregates and joins per consumer.
+    labelling per session: the labelled lines are written once to the shared
+    checkpoint folder, by disposition, and every later plan reads only the
+    columns and dispositions it needs.  Two specs of one feed are kept apart.
     """
     path = feed_path(feed_dir, spec.feed)
-    key = (spark.sparkContext.applicationId, spec.feed, _file_state(spark, path))
+    key = (spark.sparkContext.applicationId, repr(spec), _file_state(spark, path))
     if key not in _LABELLED:
-        checkpoint_root(spark)
-        _LABELLED[key] = S.classify(read_feed(spark, feed_dir, spec), spec).checkpoint(eager=True)
+        lines, folder = S.classify(read_feed(spark, feed_dir, spec), spec), work_folder(spark, f"labelled-{spec.feed}")
+        lines.write.partitionBy("disposition").parquet(folder)
+        _LABELLED[key] = spark.read.schema(lines.schema).parquet(folder).select(lines.columns)
     return _LABELLED[key]
 
 
