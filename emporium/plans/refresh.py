@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,6 +36,9 @@ from emporium.specs import (
 )
 from emporium.plans.loading import in_parallel, stage_all
 
+# Log of published warehouse versions; the highest number is current.
+PUBLISHED = "number bigint, version string"
+
 # Warehouse tables: name, builder over stage tables, key columns.
 WAREHOUSE_TABLES = (
     ("Dim_User", lambda st: W.dim_user(st[USERS.feed]), ["UserID"]),
@@ -112,6 +115,21 @@ class KeyViolation(Exception):
     """Raised when a refreshed table breaks its key or reference checks."""
 
 
+def _latest(spark: SparkSession, root: str) -> Row | None:
+    """Number and name of the version published last."""
+    path = f"{root}/warehouse/_published"
+    return spark.read.schema(PUBLISHED).parquet(path).orderBy(F.desc("number")).first() if _exists(spark, path) else None
+
+
+def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A warehouse table as the last published refresh wrote it."""
+    root = root.rstrip("/")
+    latest = _latest(spark, root)
+    if latest is None:
+        raise LookupError(f"no warehouse version is published under {root}")
+    return spark.read.parquet(f"{root}/warehouse/{name}/version={latest.version}")
+
+
 def warehouse_refresh(
     spark: SparkSession, feed_dir: str, root: str | None = None, report: bool = True
 ) -> DataFrame:
@@ -120,8 +138,8 @@ def warehouse_refresh(
     Dimensions are written first, then facts, into ``warehouse/<table>/
     version=<v>``.  The checks read the written tables (no rebuild).  When a
     check fails and ``report`` is false, the job raises and the version is
-    never published; otherwise its name is appended to
-    ``warehouse/_published``, which readers use to find current tables.
+    never published; otherwise it becomes the current one, which
+    ``current_table`` reads.  One refresh of a warehouse runs at a time.
     Returns one row per table: rows, key_violations, fk_violations.
     """
     root = (root or work_folder(spark, "warehouse")).rstrip("/")
@@ -162,7 +180,9 @@ def warehouse_refresh(
 
     if not report and any(kv or fv for _, _, kv, fv in rows):
         raise KeyViolation(f"warehouse version {version} breaks its checks; not published")
-    spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{root}/warehouse/_published")
+    latest = _latest(spark, root)
+    entry = spark.createDataFrame([(latest.number + 1 if latest else 1, version)], PUBLISHED)
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/warehouse/_published")
     return spark.createDataFrame(
         rows, "table_name string, rows bigint, key_violations bigint, fk_violations bigint"
     )

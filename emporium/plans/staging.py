@@ -1,9 +1,11 @@
-"""Staging jobs: label every line of a feed against the loads before it.
+"""Staging jobs: stage every line of a feed against the loads before it.
 
 Each ``stage_*`` function stages one whole feed (every load it holds, in
-arrival order) and returns one row per feed line with its disposition and
-cleaned values.  ``staged_*`` helpers return only the stage-table rows, which
-the warehouse builds read.
+arrival order) into a stage store: new lines go to the stage table, duplicates
+and collisions to the archive, rejected lines to the quarantine, and each load
+gets its summary rows.  It returns one row per feed line with its disposition
+and cleaned values.  ``root`` names the folder of a lasting store, where a later
+call stages only what arrived since; without it the session has its own store.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.operators import staging as S
 from emporium.session import work_folder
 from emporium.sources.feeds import feed_path, read_feed
+from emporium.sources.store import StageStore
 from emporium.specs import (
     FEEDBACK,
     ORDER_ITEMS,
@@ -26,7 +29,7 @@ from emporium.specs import (
 )
 
 
-# Labelled feeds already planned in this session, by feed file and its state.
+# Labelled lines of the feeds already staged in this session, by feed file and its state.
 _LABELLED: dict[tuple, DataFrame] = {}
 
 
@@ -52,63 +55,71 @@ def labelled(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
 
     Jobs that build several tables from one feed (the order dimension, the
     calendar and the sales fact all start from staged orders) share one
-    labelling per session: the labelled lines are written once to the shared
-    checkpoint folder, by disposition, and every later plan reads only the
-    columns and dispositions it needs.  Two specs of one feed are kept apart.
+    staging run per session.  Its store lies in the shared checkpoint folder,
+    and every later plan reads only the columns and dispositions it needs.
+    Two specs of one feed are kept apart.
     """
     path = feed_path(feed_dir, spec.feed)
     key = (spark.sparkContext.applicationId, repr(spec), _file_state(spark, path))
     if key not in _LABELLED:
-        lines, folder = S.classify(read_feed(spark, feed_dir, spec), spec), work_folder(spark, f"labelled-{spec.feed}")
-        lines.write.partitionBy("disposition").parquet(folder)
-        _LABELLED[key] = spark.read.schema(lines.schema).parquet(folder).select(lines.columns)
+        _LABELLED[key] = _stage_into(StageStore(spark, work_folder(spark, f"stage-{spec.feed}")), feed_dir, spec)
     return _LABELLED[key]
 
 
+def _stage_into(store: StageStore, feed_dir: str, spec: FeedSpec) -> DataFrame:
+    """Stage what is pending of a feed and return all labelled lines of the store."""
+    feed_lines = read_feed(store.spark, feed_dir, spec)
+    store.stage_pending(spec, feed_lines)
+    lines = store.lines(spec)
+    # a feed without any line leaves no files; its labelled lines are the empty table
+    return S.classify(feed_lines, spec).select(*S.labelled_columns(spec)) if lines is None else lines
+
+
 def staged(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
     """The new lines of the feed: what the stage table holds after all loads."""
     return labelled(spark, feed_dir, spec).where("disposition = 'new'")
 
 
-def _report(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
-    return labelled(spark, feed_dir, spec).select(*S.output_columns(spec))
+def _report(spark: SparkSession, feed_dir: str, spec: FeedSpec, root: str | None) -> DataFrame:
+    lines = _stage_into(StageStore(spark, root), feed_dir, spec) if root else labelled(spark, feed_dir, spec)
+    return lines.select(*S.output_columns(spec))
 
 
-def stage_orders(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stage_orders(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Orders: over-wide text is cut; key order_id."""
-    return _report(spark, feed_dir, ORDERS)
+    return _report(spark, feed_dir, ORDERS, root)
 
 
-def stage_order_items(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stage_order_items(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Order items: key (order_id, order_item_id); item id, price, shipping cost as integers."""
-    return _report(spark, feed_dir, ORDER_ITEMS)
+    return _report(spark, feed_dir, ORDER_ITEMS, root)
 
 
-def stage_payments(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stage_payments(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Payments: key (order_id, payment_sequential); three integers; over-wide text rejects."""
-    return _report(spark, feed_dir, PAYMENTS)
+    return _report(spark, feed_dir, PAYMENTS, root)
 
 
-def stage_products(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stage_products(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Products: seven integer sizes and counts; over-wide text rejects."""
-    return _report(spark, feed_dir, PRODUCTS)
+    return _report(spark, feed_dir, PRODUCTS, root)
 
 
-def stage_users(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stage_users(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Shoppers and addresses, kept exactly as delivered."""
-    return _report(spark, feed_dir, USERS)
+    return _report(spark, feed_dir, USERS, root)
 
 
-def stage_sellers(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stage_sellers(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Merchants and addresses, kept exactly as delivered."""
-    return _report(spark, feed_dir, SELLERS)
+    return _report(spark, feed_dir, SELLERS, root)
 
 
-def stage_feedback(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stage_feedback(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Survey answers: the score becomes an integer so CSV and JSON lines compare alike."""
-    return _report(spark, feed_dir, FEEDBACK)
+    return _report(spark, feed_dir, FEEDBACK, root)
 
 
-def stage_sessions(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stage_sessions(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Web sessions without a key: compared by their raw texts, with a generated id."""
-    return _report(spark, feed_dir, SESSIONS)
+    return _report(spark, feed_dir, SESSIONS, root)

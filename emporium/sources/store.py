@@ -6,7 +6,7 @@ Layout under ``root`` (any Hadoop-compatible path)::
     summary/<feed>/run=<run>/                  per-load disposition counts of that run
     _commits/<feed>/                           one row per committed load: feed, run, batch_id, landed_at
 
-A *run* stages one or more whole loads of a feed.  It writes its lines once,
+A *run* stages the lines of one or more loads of a feed.  It writes its lines once,
 partitioned by disposition, so the stage table (``new``), the archive
 (``duplicate``, ``collision``) and the quarantine (``rejected``) are
 partition-pruned views of one write and cannot disagree.  Only after the lines
@@ -29,6 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from emporium.operators import staging as S
 from emporium.specs import FeedSpec
 
+LOAD = ["batch_id", "landed_at"]
 COMMIT_SCHEMA = StructType(
     [
         StructField("feed", StringType(), False),
@@ -106,9 +107,9 @@ class StageStore:
         df = self._read(self.summary_path(spec.feed))
         if df is None:
             return None
-        return df.join(self.committed_runs(spec.feed), "run", "left_semi").select(
-            "feed", "batch_id", "landed_at", "disposition", "lines"
-        )
+        counts = df.join(self.committed_runs(spec.feed), "run", "left_semi")
+        # a load that arrived in parts was counted by several runs
+        return counts.groupBy("feed", "batch_id", "landed_at", "disposition").agg(F.sum("lines").alias("lines"))
 
     def derived_path(self, name: str, feed: str) -> str:
         return f"{self.root}/derived/{name}/{feed}"
@@ -155,15 +156,21 @@ class StageStore:
     def stage_pending(
         self, spec: FeedSpec, feed_lines: DataFrame, run: str | None = None, derived: dict | None = None
     ) -> str | None:
-        """Stage every load of ``feed_lines`` that is not committed yet, as one run.
+        """Stage every line of ``feed_lines`` that is not committed yet, as one run.
 
-        Committed loads are skipped, so a restart never applies a load twice;
-        the stage rows of committed runs are the history the pending loads
-        are compared with.  Returns the run id, or None when nothing was
-        pending.
+        Committed lines are skipped, so a restart never applies a line twice;
+        the stage rows of committed runs are the history the pending lines
+        are compared with.  When more lines of a committed load arrive later,
+        they are staged like a load of their own.  Returns the run id, or
+        None when nothing was pending.
         """
-        done = self.commits(spec.feed).select("batch_id", "landed_at")
-        pending = feed_lines.join(done, ["batch_id", "landed_at"], "left_anti")
+        pending = feed_lines
+        committed = self._read(self.lines_path(spec.feed))
+        if committed is not None:
+            # only runs that hold loads which are delivered again are searched for their lines
+            again = self.commits(spec.feed).join(feed_lines.select(*LOAD).distinct(), LOAD, "left_semi")
+            known = committed.join(again, ["run", *LOAD], "left_semi").select(*LOAD, "line_no")
+            pending = feed_lines.join(known, [*LOAD, "line_no"], "left_anti")
         if pending.isEmpty():
             return None
         run = run or new_run_id()
