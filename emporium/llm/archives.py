@@ -214,7 +214,9 @@ def read_packages(packages: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(some, shape)
 
     ranges = packages.select("path").mapInArrow(find, "path string, at long, length long")
-    return ranges.repartition("path", "at").mapInArrow(read, RECORD)
+    # A range is a few bytes here but megabytes to read; a stated number keeps adaptive execution from merging the tasks.
+    tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return ranges.repartition(tasks, "path", "at").mapInArrow(read, RECORD)
 
 
 def archive_pages(pages: DataFrame, folder: str, least: int = REVISIT_BYTES) -> DataFrame:
