@@ -204,9 +204,10 @@ def candidates(lists: DataFrame, boundary: int, best_only: bool, percent: int =
             full = counts.max(axis=1) == 255
             left, right = [], []
             for i in range(len(name)):
-                if low != high and block[i] != low:
+                # For its best partner every set looks into the other block; all pairs are met from the lower block alone.
+                if block[i] != low and not best_only:
                     continue
-                other = np.flatnonzero((block == high) & (top != top[i]) & (np.maximum(size, size[i]) > boundary) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])))
+                other = np.flatnonzero((block == low + high - block[i]) & (top != top[i]) & (np.maximum(size, size[i]) > boundary) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])))
                 if low == high and not best_only:
                     other = other[other > i]
                 if len(other):

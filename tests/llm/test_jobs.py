@@ -1,5 +1,8 @@
 """Operators on small tables with odd rows: nulls, empty texts, copies, clashing columns."""
 
+import random
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +40,33 @@ def test_near_duplicates(docs):
     assert got == {1: (21, 1), 2: (21, 1), 3: (22, 1), 4: (0, 4), 5: (0, 5), 6: (1, 6), 7: (3, 7), 8: (1, 8)}
 
 
+def test_near_duplicates_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(shared, "LIST_BLOCK", 2)  # lists are cut into many blocks
+    draw, texts = random.Random(5), []
+    for group in range(80):  # chains in which only neighbours are similar
+        words = [f"{group}w{i}" for i in range(56)]
+        texts += [" ".join(words[at : at + 50]) for at in (0, 3, 6)]
+    for _ in range(8):
+        base = draw.choices("abcdefghij", k=draw.randint(8, 90))
+        for _ in range(draw.randint(3, 9)):
+            texts.append(" ".join(base[: draw.randint(len(base) - 3, len(base))]))
+    sets = [{tuple(w[i : i + 4]) for i in range(len(w) - 3)} for w in map(str.split, texts)]
+    links = [(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    least = list(range(len(sets)))
+    for _ in range(9):  # more than the longest chain
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    got = shared.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(least))
+
+
+def test_sets_of_the_upper_block_bring_their_partner_too(spark):
+    counts = lambda *cells: bytearray(int(i in cells) for i in range(shared.COUNTERS))
+    rows = [(7, 0, 1, 1, 100, 1, 0, counts(*range(100))), (7, 0, 1, 2, 100, 2, 1, counts(*range(6, 106))), (7, 0, 1, 3, 100, 3, 1, counts(*range(-3, 97)))]
+    lists = spark.createDataFrame(rows, "element long, low int, high int, set long, size int, top long, block int, counts binary")
+    assert sorted(tuple(r) for r in shared.candidates(lists, 0, True).collect()) == [(1, 2), (1, 3)]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 0.0]), (4, None), (5, [float("nan"), 1.0]), (6, [1.0, None]), (7, [-1.0, 3.0])]
     index = neighbours.encode_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), 2)
