@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.operators import history as H
+from emporium.operators import profiles as P
 from emporium.operators import staging as S
 from emporium.plans.staging import labelled
 from emporium.sources.feeds import read_feed
@@ -55,3 +56,13 @@ def load_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
 def quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Rejected lines of every feed with their failed columns and raw values (computed, not stored)."""
     return _union([S.quarantined_rows(labelled(spark, feed_dir, s), s) for s in FEEDS.values()])
+
+
+def feed_column_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Gaps, lengths and frequent texts of every raw feed column, to choose cleaning rules by."""
+    return _union([P.column_profile(read_feed(spark, feed_dir, s), s) for s in FEEDS.values()])
+
+
+def archive_growth(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Archive rows that each delivery cycle of each feed added, to watch re-deliveries."""
+    return _union([P.archive_growth(labelled(spark, feed_dir, s), s) for s in FEEDS.values()])

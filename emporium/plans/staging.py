@@ -10,7 +10,11 @@ call stages only what arrived since; without it the session has its own store.
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.operators import staging as S
 from emporium.session import work_folder
@@ -18,6 +22,7 @@ from emporium.sources.feeds import feed_path, read_feed
 from emporium.sources.store import StageStore
 from emporium.specs import (
     FEEDBACK,
+    KEYED_FEEDS,
     ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
@@ -25,6 +30,7 @@ from emporium.specs import (
     SELLERS,
     SESSIONS,
     USERS,
+    FeedColumn,
     FeedSpec,
 )
 
@@ -123,3 +129,26 @@ def stage_feedback(spark: SparkSession, feed_dir: str, root: str | None = None)
 def stage_sessions(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
     """Web sessions without a key: compared by their raw texts, with a generated id."""
     return _report(spark, feed_dir, SESSIONS, root)
+
+
+def as_delivered(spec: FeedSpec) -> FeedSpec:
+    """The feed staged by whole lines: every value as its text, no key, nothing cut or rejected."""
+    texts = tuple(FeedColumn(c.name) for c in spec.columns)
+    return replace(spec, stage_table=f"{spec.stage_table}_json", columns=texts, key=(), truncate=False, hash_raw=True)
+
+
+def stage_json_feeds(spark: SparkSession, feed_dir: str, root: str | None = None, specs: list[FeedSpec] | None = None) -> DataFrame:
+    """Stage the JSON deliveries: a line equal to one staged by an earlier load is a duplicate, any other new.
+
+    They have a store of their own, apart from the tables of the other jobs.
+    """
+    store = StageStore(spark, f"{root or work_folder(spark, 'stage-json')}/json")
+
+    def stage(spec: FeedSpec) -> DataFrame:
+        lines = read_feed(spark, feed_dir, spec).where("source = 'json'")
+        store.stage_pending(spec, lines)
+        staged_lines = store.lines(spec)
+        found = S.classify(lines, spec) if staged_lines is None else staged_lines
+        return found.select(F.lit(spec.feed).alias("feed"), "batch_id", "line_no", "landed_at", "disposition", "row_hash")
+
+    return reduce(DataFrame.union, [stage(as_delivered(s)) for s in specs or KEYED_FEEDS])
