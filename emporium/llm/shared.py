@@ -203,11 +203,11 @@ def candidates(lists: DataFrame, boundary: int, best_only: bool, percent: int =
             counts = np.frombuffer(b"".join(group.column("counts").to_pylist()), np.uint8).reshape(-1, COUNTERS)
             full = counts.max(axis=1) == 255
             left, right = [], []
+            most_spare, partner = np.full(len(name), -1), np.zeros(len(name), np.int64)
             for i in range(len(name)):
-                # For its best partner every set looks into the other block; all pairs are met from the lower block alone.
-                if block[i] != low and not best_only:
+                if low != high and block[i] != low:
                     continue
-                other = np.flatnonzero((block == low + high - block[i]) & (top != top[i]) & (np.maximum(size, size[i]) > boundary) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])))
+                other = np.flatnonzero((block == high) & (top != top[i]) & (np.maximum(size, size[i]) > boundary) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])))
                 if low == high and not best_only:
                     other = other[other > i]
                 if len(other):
@@ -215,11 +215,16 @@ def candidates(lists: DataFrame, boundary: int, best_only: bool, percent: int =
                     most[full[other] | full[i]] = 1 << 40
                     spare = most * (100 + percent) - percent * (size[other].astype(np.int64) + size[i])
                     other, spare = other[spare >= 0], spare[spare >= 0]
+                    if best_only and low != high:  # sets of the upper block have a best partner too
+                        better = spare > most_spare[other]
+                        most_spare[other[better]], partner[other[better]] = spare[better], name[i]
                     if best_only and len(other):
                         other = other[[np.argmax(spare)]]
                     left.append(np.full(len(other), name[i]))
                     right.append(name[other])
             if left:
+                left.append(partner[most_spare >= 0])
+                right.append(name[most_spare >= 0])
                 a, b = np.concatenate(left), np.concatenate(right)
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
