@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.copies import find_copies, normalized
 from emporium.llm.credentials import find_secrets, redact, word_ranks
-from emporium.llm.language import UNKNOWN, identify, learn_profiles
+from emporium.llm.language import identify, learn_profiles
 from emporium.llm.packing import pack
 from emporium.llm.shared import near_duplicates
 from emporium.llm.texts import read_table, tokenizer_file
@@ -22,8 +22,8 @@ NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no recognizable language: those without text or letters."""
-    return docs.where(identify(F.col("text"), learn_profiles(docs))["lang"] != UNKNOWN)
+    """Drop documents in no language at all: those without text or letters."""
+    return docs.where(identify(F.col("text"), learn_profiles(docs))["letters"])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -93,22 +93,24 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> dict[str, list[
 
 
 def identify(text: Column, profiles: dict[str, list[int]], size: int = PROFILE_SIZE) -> Column:
-    """A struct of ``lang`` and ``score`` (1 means ranked exactly as the profile) for a text column.
+    """A struct of ``lang``, ``score`` (1 means ranked exactly as the profile) and ``letters`` for a text column.
 
     A null text or one without letters is ``und`` with score 0, as is every
     text when no language was learned.  Ties go to the first language by name.
+    ``letters`` tells whether the text has any, whatever its language is called.
     """
 
-    @F.arrow_udf("struct<lang: string, score: double>")
+    @F.arrow_udf("struct<lang: string, score: double, letters: boolean>")
     def guess(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = []
         for lang, grams in sorted(profiles.items()):
             order = np.argsort(grams)
             known.append((lang, np.array(grams)[order], order))
         for part in parts:
-            langs, scores = [], []
+            langs, scores, letters = [], [], []
             for text in part:
                 grams = ngrams(text.as_py() or "")
+                letters.append(len(grams) > 0)
                 if len(grams) and known:
                     ranking = ranked(grams, size)
                     far, lang = min((distance(ranking, sorted_grams, places, size), lang) for lang, sorted_grams, places in known)
@@ -117,7 +119,7 @@ def identify(text: Column, profiles: dict[str, list[int]], size: int = PROFILE_S
                 else:
                     langs.append(UNKNOWN)
                     scores.append(0.0)
-            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(letters, pa.bool_())], ["lang", "score", "letters"])
 
     return guess(text)
 

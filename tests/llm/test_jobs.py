@@ -96,3 +96,10 @@ def test_every_pipeline_stage_takes_effect(spark, docs):
     kept = {r.doc_id: r.text for r in got.collect()}
     assert sorted(kept) == [2, 7, 8] and kept[2] == PROSE + "  "
     assert kept[7] == "[SECRET] was used here"
+
+
+@pytest.mark.parametrize("lang", [None, "und"])
+def test_texts_stay_when_their_language_has_no_name(spark, lang):
+    rows = [(1, PROSE, lang), (2, "?! 123", lang), (3, None, lang), (4, "", lang)]  # invented documents
+    got = corpus_pipeline.in_a_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert [r.doc_id for r in got.collect()] == [1]
