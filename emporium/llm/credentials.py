@@ -129,12 +129,12 @@ def base_secrets(text: str) -> list[Span]:
 
 
 def credentials(text: str, base: list[Span], cost: GuessCost, hard: float = HARD_TO_GUESS) -> list[Span]:
-    """Values in a credential's place that no base span covers and that are hard to guess."""
+    """Values in a credential's place that no base span covers whole and that are hard to guess."""
     out = []
     for m in CONTEXT.finditer(text):
         start, end = m.span(1)
         end = start + len(m[1].rstrip(".,;:!?)]}"))
-        if any(s < end and start < e for _, s, e in base) or end - start < 8:
+        if any(s <= start and end <= e for _, s, e in base) or end - start < 8:
             continue
         if cost(text[start:end])[0] >= hard:
             out.append(("credential", start, end))
