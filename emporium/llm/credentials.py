@@ -26,10 +26,10 @@ KINDS = ("assign", "access", "hex", "credential")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# A credential's name, a word or sign that gives its value, and the value.
+# A credential's name, which may end a longer one (DB_PASSWORD), a word or sign that gives its value, and the value.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|authorization|(?:api|access|private)[ _-]?key)["']?\x20{0,3}"""
-    r"""(?:is|was|=>|->|:=|[:=])\x20{0,3}(?:bearer\x20|basic\x20)?["'`]?([^\s"'`<>]{8,})""",
+    r"""(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|authorization|(?:api|access|private|secret)[ _-]?key)["']?[\x20\t]*"""
+    r"""(?:is|was|=>|->|:=|[:=])[\x20\t]*(?:bearer\x20|basic\x20)?["'`]?([^\s"'`<>]{8,})""",
     re.IGNORECASE | re.ASCII,
 )
 DATE = re.compile(r"(?:19|20)\d\d([-/._]?)(?:0?[1-9]|1[0-2])\1(?:0?[1-9]|[12]\d|3[01])|(?:0?[1-9]|[12]\d|3[01])([-/._]?)(?:0?[1-9]|1[0-2])\2(?:19|20)\d\d")
