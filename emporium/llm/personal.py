@@ -31,7 +31,8 @@ DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NUMBER = re.compile(r"[+(]?[0-9](?:[\x20().-]{0,2}[0-9])*")
-ADDRESS = re.compile(r"[A-Za-z0-9._%+-]+(?:@|\x20?[\[(]at[\])]\x20?)[A-Za-z0-9.-]+")
+AT = re.compile(r"@|\x20?[\[(]at[\])]\x20?")
+HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*")
 
 # Documents that the field's weights are learned from; all of them if there are fewer.
 SAMPLE_DOCUMENTS = 20_000
@@ -53,6 +54,20 @@ def emails(text: str) -> list[Span]:
     return out
 
 
+def addresses(text: str) -> list[tuple[int, int]]:
+    """What may be an e-mail address, also with its sign written out as in ``john (at) example.com``."""
+    out, last = [], 0
+    if "@" in text or "at)" in text or "at]" in text:
+        for sign in AT.finditer(text):
+            start = sign.start()
+            while start > last and text[start - 1] in LOCAL:
+                start -= 1
+            if start < sign.start() and (host := HOST.match(text, sign.end())):
+                last = host.end()
+                out.append((start, last))
+    return out
+
+
 def ips(text: str) -> list[Span]:
     """Fours of numbers joined by dots; a longer row of numbers is cut into fours from its left."""
     out = []
@@ -91,21 +106,22 @@ class Mentions:
     def __init__(self, text: str, base: list[Span]):
         taken = sorted((s, e) for _, s, e in base)
         found = [(s, e, LABELS.index(kind)) for kind, s, e in base]
-        for pattern in (NUMBER, ADDRESS) if "@" in text or "at" in text else (NUMBER,):
+        numbers = [m.span() for m in NUMBER.finditer(text) if m.end() - m.start() >= SHORTEST_NUMBER and len(digits_of(m[0])) >= SHORTEST_NUMBER]
+        for others in (numbers, addresses(text)):
             i = 0
-            for m in pattern.finditer(text):
-                while i < len(taken) and taken[i][1] <= m.start():
+            for start, end in others:
+                while i < len(taken) and taken[i][1] <= start:
                     i += 1
-                if (i == len(taken) or taken[i][0] >= m.end()) and (pattern is ADDRESS or len(digits_of(m[0])) >= SHORTEST_NUMBER):
-                    found.append((*m.span(), 0))
+                if i == len(taken) or taken[i][0] >= end:
+                    found.append((start, end, 0))
         found.sort()
         self.spans = [(s, e) for s, e, _ in found]
         self.labels = np.array([label for *_, label in found], int)
         self.words = [text[s:e] for s, e in self.spans]
 
     def features(self) -> list[str]:
-        """One shape for each mention: its kind of characters, signs and number of digits."""
-        return ["@" if "@" in w or "at" in w else f"{w[0] if w[0] in '+(' else ''}{'.' if '.' in w else ''}{min(20, len(digits_of(w)))}" for w in self.words]
+        """One shape for each mention: whether an address names a domain, or a number's signs and how many digits it has."""
+        return [("@" if "." in AT.split(w)[-1] else "@host") if "@" in w or "at" in w else f"{w[0] if w[0] in '+(' else ''}{'.' if '.' in w else ''}{min(20, len(digits_of(w)))}" for w in self.words]
 
     def possible(self) -> np.ndarray:
         """Which labels each mention can have at all."""
@@ -177,7 +193,7 @@ def infer(mentions: Mentions, field: dict[str, list[float]]) -> np.ndarray:
     score[known] = -50.0
     score[known, mentions.labels[known]] = 0.0
     skip = mentions.links()
-    edges = np.array([*((i, i + 1) for i in range(n - 1)), *skip])
+    edges = np.array([*((i, i + 1) for i in range(n - 1)), *skip], int).reshape(-1, 2)
     bond = np.zeros((len(edges), k, k))
     for rows, name in ((slice(0, n - 1), "chain"), (slice(n - 1, None), "skip")):
         differ, agree = field[name]
@@ -190,7 +206,7 @@ def infer(mentions: Mentions, field: dict[str, list[float]]) -> np.ndarray:
     for _ in range(ROUNDS):
         new = np.max((belief[source] - sent[back])[:, :, None] + bond, axis=1)
         new -= new.max(axis=1, keepdims=True)
-        change = np.abs(new - sent).max()
+        change = np.abs(new - sent).max(initial=0)
         sent = DAMPING * sent + (1 - DAMPING) * new
         belief = score.copy()
         np.add.at(belief, target, sent)
@@ -217,7 +233,7 @@ def find_personal(text: Column, field: dict[str, list[float]]) -> Column:
                 text = value.as_py() or ""
                 found = sorted(base_personal(text), key=by_kind)
                 more = []
-                if found and len((mentions := Mentions(text, found)).spans) > len(found):
+                if len((mentions := Mentions(text, found)).spans) > len(found):
                     labels = infer(mentions, field)
                     more = [(LABELS[k], *s) for s, k, before in zip(mentions.spans, labels, mentions.labels) if k and not before]
                 base.append(found)

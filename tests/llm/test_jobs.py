@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from emporium.llm import archives, copies, neighbours, packing, shared
+from emporium.llm import archives, copies, neighbours, packing, personal, shared
 from emporium.llm.texts import tokenizer_file
 
 PROSE = "the quick brown fox jumps over the lazy dog while seven other foxes watch from the hill and say nothing at all about it"
@@ -103,3 +103,10 @@ def test_texts_stay_when_their_language_has_no_name(spark, lang):
     rows = [(1, PROSE, lang), (2, "?! 123", lang), (3, None, lang), (4, "", lang)]  # invented documents
     got = corpus_pipeline.in_a_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
     assert [r.doc_id for r in got.collect()] == [1]
+
+
+def test_addresses_are_found_in_documents_without_other_personal_data(spark):
+    texts = ["write to john (at) example.com.", "lunch (at) noon"] + [f"mail user{i}@example.org" for i in range(20)]  # made-up addresses
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = docs.select("doc_id", personal.find_personal(F.col("text"), personal.learn_field(docs))["spans"].alias("spans"))
+    assert [[tuple(s) for s in r.spans] for r in found.where("doc_id < 2").orderBy("doc_id").collect()] == [[("email", 9, 30)], []]
