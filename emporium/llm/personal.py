@@ -38,6 +38,10 @@ HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*")
 SAMPLE_DOCUMENTS = 20_000
 SHORTEST_NUMBER = 7
 ROUNDS, DAMPING = 12, 0.3
+# What is believed before any count, since the patterns never show what is no personal data: for each shape, one
+# mention without a label and a small part of one with each; addresses with a domain are e-mail; and of so many
+# linked mentions, all but one agree.
+UNSEEN, SEEN_ADDRESSES, LINKED = 0.05, 20, 1000
 
 
 def emails(text: str) -> list[Span]:
@@ -146,13 +150,15 @@ class Mentions:
         return out
 
     def links(self) -> list[tuple[int, int]]:
-        """Skip links: every mention to the one before it that shares a form."""
-        seen: dict[str, int] = {}
-        out = set()
-        for i, forms in enumerate(self.keys()):
-            out.update((seen[f], i) for f in forms if f in seen)
-            seen.update(dict.fromkeys(forms, i))
-        return sorted(out)
+        """Skip links: every mention to the first one that shares a form, a base span if there is any.
+
+        So each repeat is judged by itself, however many there are.
+        """
+        keys, first = self.keys(), {}
+        for i in np.argsort(self.labels == 0, kind="stable").tolist():
+            for form in keys[i]:
+                first.setdefault(form, i)
+        return sorted({(min(i, first[f]), max(i, first[f])) for i, forms in enumerate(keys) for f in forms if first[f] != i})
 
 
 def learn_field(docs: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> dict[str, list[float]]:
@@ -160,7 +166,8 @@ def learn_field(docs: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> dict[str, list
 
     For each shape, how often each label goes with it; for neighbours
     (``chain``) and linked mentions (``skip``), how often labels agree.  The
-    base patterns label the sample.
+    base patterns label the sample.  What they miss may be personal data or
+    not, so it counts neither way.
     """
     share = max(1, docs.count() // rows)
     sample = docs.where(F.crc32(F.col("doc_id").cast("string")) % share == 0).select("text")
@@ -171,22 +178,27 @@ def learn_field(docs: DataFrame, rows: int = SAMPLE_DOCUMENTS) -> dict[str, list
             for text in batch.column(0).to_pylist():
                 if text:
                     m = Mentions(text, base_personal(text))
-                    n.update(zip(m.features(), m.labels.tolist()))
-                    n.update(("chain", int(a == b)) for a, b in zip(m.labels, m.labels[1:]))
-                    n.update(("skip", int(m.labels[a] == m.labels[b])) for a, b in m.links())
+                    n.update((f, label) for f, label in zip(m.features(), m.labels.tolist()) if label)
+                    n.update(("chain", int(a == b)) for a, b in zip(m.labels, m.labels[1:]) if a and b)
+                    n.update(("skip", int(m.labels[a] == m.labels[b])) for a, b in m.links() if m.labels[a] and m.labels[b])
         yield pa.RecordBatch.from_pylist([{"feature": f, "label": i, "n": c} for (f, i), c in n.items()], pa.schema([("feature", pa.string()), ("label", pa.int32()), ("n", pa.int64())]))
 
-    counts: dict[str, np.ndarray] = {"chain": np.zeros(2), "skip": np.zeros(2)}
+    kinds = len(KINDS)
+    counts: dict[str, np.ndarray] = {"chain": np.array([kinds - 1.0, 1.0]), "skip": np.array([1.0, LINKED - 1.0]), "@": np.eye(len(LABELS))[LABELS.index("email")] * SEEN_ADDRESSES}
     for row in sample.mapInArrow(count, "feature string, label int, n long").groupBy("feature", "label").agg(F.sum("n").alias("n")).collect():
         counts.setdefault(row.feature, np.zeros(len(LABELS)))[row.label] += row.n
-    field = {f: np.log((c + 1) / (c.sum() + len(c))) for f, c in counts.items()}
+    chain, skip = counts.pop("chain"), counts.pop("skip")
+    field = {f: np.log(c + np.array([1.0] + [UNSEEN] * kinds)) for f, c in counts.items()}
+    # Neighbours lean towards what is more common than by chance, at most by half of it, and never decide alone.
+    field["chain"] = np.log(0.5 + 0.5 * chain / chain.sum() * [kinds / (kinds - 1), kinds])
+    field["skip"] = np.log(skip / skip.sum())
     return {f: w.tolist() for f, w in field.items()}
 
 
 def infer(mentions: Mentions, field: dict[str, list[float]]) -> np.ndarray:
     """Labels by loopy message passing; mentions with a base span keep its label."""
     n, k = len(mentions.spans), len(LABELS)
-    rare = [0.0] + [-np.log(SAMPLE_DOCUMENTS)] * (k - 1)
+    rare = [0.0] + [np.log(UNSEEN)] * (k - 1)
     score = np.array([field.get(f, rare) for f in mentions.features()])
     score[~mentions.possible()] = -50.0
     known = mentions.labels > 0
@@ -199,6 +211,7 @@ def infer(mentions: Mentions, field: dict[str, list[float]]) -> np.ndarray:
         differ, agree = field[name]
         bond[rows] = differ
         bond[rows, range(k), range(k)] = agree
+    bond[: n - 1, 0] = bond[: n - 1, :, 0] = 0.0  # what stands beside other text tells nothing
     source, target = np.r_[edges[:, 0], edges[:, 1]], np.r_[edges[:, 1], edges[:, 0]]
     bond, back = np.concatenate([bond, bond]), np.r_[len(edges) : 2 * len(edges), 0 : len(edges)]
     sent = np.zeros((len(source), k))

@@ -110,3 +110,11 @@ def test_addresses_are_found_in_documents_without_other_personal_data(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = docs.select("doc_id", personal.find_personal(F.col("text"), personal.learn_field(docs))["spans"].alias("spans"))
     assert [[tuple(s) for s in r.spans] for r in found.where("doc_id < 2").orderBy("doc_id").collect()] == [[("email", 9, 30)], []]
+
+
+def test_repeated_phone_numbers_are_found_with_learned_weights(spark):
+    short = "(499) 555-6503"  # made-up numbers
+    texts = [f"order 7654321: {short}, +1 {short}" + f", {short}" * 4 + ", order 7654321"] + [f"call +1 (499) 555-{i}, {short}, mail a{i}@example.org" for i in range(1000, 1040)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = docs.where("doc_id = 0").select(personal.find_personal(F.col("text"), personal.learn_field(docs))["spans"]).first()[0]
+    assert [(s.kind, texts[0][s.start : s.end]) for s in found] == [("phone", short), ("phone", "+1 " + short)] + [("phone", short)] * 4
