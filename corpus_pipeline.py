@@ -13,7 +13,7 @@ from emporium.llm.copies import find_copies, normalized
 from emporium.llm.credentials import find_secrets, redact, word_ranks
 from emporium.llm.language import identify, learn_profiles
 from emporium.llm.packing import pack
-from emporium.llm.shared import near_duplicates
+from emporium.llm.shared import near_duplicates, text_key
 from emporium.llm.texts import read_table, tokenizer_file
 from emporium.session import work_folder
 
@@ -28,16 +28,28 @@ def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose texts differ in white space at most."""
-    kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
-    same = F.sha2(normalized(F.col("text").cast("string")), 256)
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (same == F.col("kept_text")), "left_semi")
+    folder = work_folder(spark, "kept")
+    found = find_copies(docs).where("kept").groupBy(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
+    found.agg(F.count("*").alias("times")).write.parquet(f"{folder}/rows")
+    kept = spark.read.parquet(f"{folder}/rows")
+    text = F.col("text").cast("string")
+    same = F.sha2(normalized(text), 256)
+
+    def rows(which: str) -> DataFrame:
+        return docs.join(kept.where(which), F.col("doc_id").eqNullSafe(F.col("kept_id")) & (same == F.col("kept_text")), "left_semi")
+
+    if kept.where("times > 1").isEmpty():
+        return rows("times = 1")
+    # Rows that repeat both id and text, such as a shard loaded twice: the longest text stays.
+    repeated = rows("times > 1").groupBy("doc_id", same).agg(F.max_by(F.struct("*"), F.struct(F.char_length(text), text)).alias("row"))
+    return rows("times = 1").union(repeated.select("row.*"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     groups = near_duplicates(docs, NEAR_WORDS, NEAR_PERCENT)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    dropped = groups.where("not kept").select(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_text"))
+    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (text_key(F.col("text")) == F.col("dropped_text")), "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -76,23 +76,23 @@ def subset_keys(tokens: list[int], percent: int = PERCENT) -> list[tuple[int, in
 def describe_sets(docs: DataFrame, folder: str, words: int = WORDS) -> tuple[DataFrame, Broadcast]:
     """Write every document's set size and hash, and count all elements in cells.
 
-    Returns the sets (``doc_id, size, set``) and, for tasks, how frequent the
+    Returns the sets (``doc_id, text_key, size, set``) and, for tasks, how frequent the
     elements of each cell are on a logarithmic scale.
     """
     spark = docs.sparkSession
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, names = np.zeros(CELLS, np.uint32), ["doc_id", "size", "set", "part", "counts"]
+        cells, names = np.zeros(CELLS, np.uint32), ["doc_id", "text_key", "size", "set", "part", "counts"]
         for batch in slices(batches):
             sets = [ngram_set(t or "", words) for t in batch.column(1).to_pylist()]
             every = np.concatenate(sets) if sets else np.empty(0, np.uint64)
             np.add.at(cells, every % np.uint64(CELLS), np.uint32(1))
             none = pa.nulls(len(sets))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([len(s) for s in sets], pa.int32()), pa.array([set_name(s) for s in sets], pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array([len(s) for s in sets], pa.int32()), pa.array([set_name(s) for s in sets], pa.int64()), none.cast(pa.int32()), none.cast(pa.binary())], names)
         for part in range(CELLS // PART_CELLS):
             some = cells[part * PART_CELLS : (part + 1) * PART_CELLS]
             if some.any():
-                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([None], pa.int32()), pa.array([None], pa.int64()), pa.array([part], pa.int32()), pa.array([zlib.compress(some.tobytes(), 1)])], names)
+                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([None], pa.int64()), pa.array([None], pa.int32()), pa.array([None], pa.int64()), pa.array([part], pa.int32()), pa.array([zlib.compress(some.tobytes(), 1)])], names)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -102,12 +102,17 @@ def describe_sets(docs: DataFrame, folder: str, words: int = WORDS) -> tuple[Dat
         for part, counts in sums.items():
             yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [(4 * np.log2(1 + counts)).astype(np.uint8).tobytes()]})
 
-    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, size int, set long, part int, counts binary").write.parquet(f"{folder}/sets")
+    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), text_key(F.col("text"))).mapInArrow(run, "doc_id long, text_key long, size int, set long, part int, counts binary").write.parquet(f"{folder}/sets")
     rows = spark.read.parquet(f"{folder}/sets")
     common = np.zeros(CELLS, np.uint8)
     for row in rows.where("part is not null").select("part", "counts").repartition("part").mapInArrow(add_up, "part int, counts binary").toLocalIterator():
         common[row.part * PART_CELLS : (row.part + 1) * PART_CELLS] = np.frombuffer(row.counts, np.uint8)
-    return rows.where("part is null").select("doc_id", "size", "set"), spark.sparkContext.broadcast(common)
+    return rows.where("part is null").select("doc_id", "text_key", "size", "set"), spark.sparkContext.broadcast(common)
+
+
+def text_key(text: Column) -> Column:
+    """Tells apart the texts of rows that share an id."""
+    return F.xxhash64(text.cast("string"))
 
 
 def set_name(tokens: np.ndarray) -> int:
@@ -298,6 +303,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
     Null and empty texts are linked with nothing, not even each other.  Equal
     sets are linked.  Null ids take part but name no component unless alone.
+    ``kept`` is true for one text of each component, that of the smallest id;
+    where rows share an id, ``text_key`` tells which of them is meant.
     """
     spark, folder = docs.sparkSession, folder or work_folder(docs.sparkSession, "near-duplicates")
     sets, common = describe_sets(docs, folder, words)
@@ -333,12 +340,13 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     second = confirmed(candidates(placed, boundary, False, percent), tokens, percent)
     tops = components(links.union(second)).select(F.col("node").alias("set"), "top").checkpoint()
 
-    named = sets.where("size > 0").join(tops, "set", "left").select("doc_id", "size", F.coalesce("top", "set").alias("top"))
-    least = named.groupBy("top").agg(F.min("doc_id").alias("component_id"))
-    linked = named.join(least, "top").select("doc_id", F.col("size").cast("long").alias("n_shingles"), "component_id")
-    return linked.union(sets.where("size = 0").select("doc_id", F.lit(0).cast("long"), "doc_id"))
+    named = sets.where("size > 0").join(tops, "set", "left").select("doc_id", "text_key", "size", F.coalesce("top", "set").alias("top"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    least = named.groupBy("top").agg(F.min("doc_id").alias("component_id"), F.min(place).alias("first"))
+    linked = named.join(least, "top").select("doc_id", F.col("size").cast("long").alias("n_shingles"), "component_id", "text_key", (place == F.col("first")).alias("kept"))
+    return linked.union(sets.where("size = 0").select("doc_id", F.lit(0).cast("long"), "doc_id", "text_key", F.lit(True)))
 
 
 def link_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    return near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")

@@ -118,3 +118,13 @@ def test_repeated_phone_numbers_are_found_with_learned_weights(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = docs.where("doc_id = 0").select(personal.find_personal(F.col("text"), personal.learn_field(docs))["spans"]).first()[0]
     assert [(s.kind, texts[0][s.start : s.end]) for s in found] == [("phone", short), ("phone", "+1 " + short)] + [("phone", short)] * 4
+
+
+def test_rows_that_share_an_id_are_told_apart(spark):
+    other = "one text of its own that nobody else in this table has written"
+    rows = [(1, PROSE), (2, PROSE + " today"), (2, other), (2, other), (3, PROSE + " now"), (3, PROSE + " then"), (None, PROSE + " so"), (4, None), (4, None)]  # invented documents
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    once = corpus_pipeline.without_copies(spark, docs, "").checkpoint()
+    assert sorted(map(str, once.collect())) == sorted({str(r) for r in docs.collect()})
+    left = corpus_pipeline.without_near_copies(spark, once, "").collect()
+    assert sorted(map(tuple, left)) == [(1, PROSE), (2, other), (4, None)]
