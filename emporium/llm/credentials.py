@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm import spans as S
-from emporium.llm.packing import byte_bpe
 from emporium.llm.texts import read_table, tokenizer_file
+from emporium.llm.tokens import byte_bpe
 
 Span = tuple[str, int, int]
 

@@ -8,33 +8,24 @@ so sequences end up nearly full and take about equally long to train on.
 
 from __future__ import annotations
 
-import base64
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.texts import read_table, slices, tokenizer_file
+from emporium.llm.tokens import ByteEncoder
 
 SEQUENCE_TOKENS = 1024
 SEPARATOR = 0
 # How many document rests are packed together; bounds the memory of a task.
 GROUP_DOCUMENTS = 4096
-# Splits words as the vocabulary was made for.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def byte_bpe(ranks: bytes) -> tiktoken.Encoding:
-    """The byte-level tokenizer of a file of ranks, with its one special token."""
-    merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={"<|endoftext|>": len(merges)})
-
-
 def cost(tokens: np.ndarray | int, capacity: int = SEQUENCE_TOKENS) -> np.ndarray | float:
     """Training cost of one document part: linear plus quadratic, equal at a full sequence."""
     return tokens + np.square(tokens, dtype=float) / capacity
@@ -62,7 +53,7 @@ def assign(lengths: list[int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[in
     return placed
 
 
-def pack(docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS, group: int = GROUP_DOCUMENTS) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: bytes, capacity: int = SEQUENCE_TOKENS, group: int = GROUP_DOCUMENTS) -> DataFrame:
     """Tokenize the ``text`` of every row and pack it, each row ending with a separator.
 
     Returns one row for each piece; ``ids`` holds its tokens as little-endian
@@ -71,10 +62,10 @@ def pack(docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS, group:
     shuffle.  A null text counts as empty: its separator alone is packed.
     Repeated rows are packed each for itself, and an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = byte_bpe(shared.value)
+        encoder = ByteEncoder(shared.value)
         sequence = TaskContext.get().partitionId() << 33
         rests: list[tuple[int, int, np.ndarray, int]] = []
 
@@ -95,7 +86,7 @@ def pack(docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS, group:
         for batch in slices(batches):
             pieces = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.array([*tokenizer.encode(text or "", allowed_special="all"), SEPARATOR], "<u4")
+                ids = np.append(encoder(text or ""), SEPARATOR).astype("<u4")
                 whole = len(ids) - len(ids) % capacity
                 for start in range(0, whole, capacity):
                     pieces.append((doc, start, ids[start : start + capacity], len(ids), sequence, 0))
@@ -116,5 +107,5 @@ def pack(docs: DataFrame, ranks: bytes, capacity: int = SEQUENCE_TOKENS, group:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents; every piece with a checksum of its tokens."""
-    pieces = pack(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    pieces = pack(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

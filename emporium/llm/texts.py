@@ -17,6 +17,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """A column name that the table does not have yet."""
+    taken = {c.lower() for c in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def held_out(key: Column) -> Column:
     """True for the fifth of the rows that no model learns from, by a stable hash of the key."""
     return F.coalesce(F.crc32(key.cast("string")) % 5 == 0, F.lit(False))

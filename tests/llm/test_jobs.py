@@ -28,6 +28,12 @@ def test_copies(docs):
     assert copies.find_copies(docs.limit(0)).count() == 0
 
 
+def test_texts_with_one_key_are_told_apart(spark, docs, monkeypatch):
+    want = sorted(map(tuple, copies.find_copies(docs).collect()))
+    monkeypatch.setattr(copies, "hashed", lambda text: F.shiftleft(F.crc32(text) % 2, 62))  # nearly every text collides
+    assert sorted(map(tuple, copies.find_copies(docs).collect())) == want
+
+
 def test_directory_splits_full_buckets(spark):
     keys = spark.range(4000).select(F.xxhash64("id").alias("key"))
     directory, depth = copies.build_directory(keys, 4000, 100)
@@ -83,7 +89,7 @@ def test_pages_survive_an_archive(spark, tmp_path):
 
 
 def test_packing_keeps_every_token(docs):
-    pieces = packing.pack(docs, tokenizer_file("byte_bpe_50k.tiktoken")).collect()
+    pieces = packing.pack(docs, tokenizer_file("byte_bpe_50k.json")).collect()
     assert {r.doc_id for r in pieces} == set(range(1, 9)) and all(len(r.ids) == 4 * r.length for r in pieces)
 
 
@@ -105,6 +111,22 @@ def test_texts_stay_when_their_language_has_no_name(spark, lang):
     assert [r.doc_id for r in got.collect()] == [1]
 
 
+def test_missing_languages_are_filled(spark):
+    english, german = "the cat sat on the mat and the dog ate the food", "der hund und die katze sind in dem haus und schlafen"
+    rows = [(1, english, "en"), (2, german, "de"), (3, english + " then", None), (4, german + " noch", None), (5, "12", None)]  # invented documents
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang for r in corpus_pipeline.in_a_language(spark, docs, "").collect()} == {1: "en", 2: "de", 3: "en", 4: "de"}
+
+
+def test_stages_take_columns_with_names_of_their_own(spark, docs):
+    got = docs.selectExpr("*", *[f"1 as {c}" for c in ("kept_id", "kept_text", "dropped_id", "dropped_text", "key", "same", "bucket", "times", "letters", "score")])
+    columns = got.columns
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, got, "").checkpoint()
+        assert got.columns == columns
+    assert sorted(r.doc_id for r in got.collect()) == [2, 7, 8]
+
+
 def test_addresses_are_found_in_documents_without_other_personal_data(spark):
     texts = ["write to john (at) example.com.", "lunch (at) noon"] + [f"mail user{i}@example.org" for i in range(20)]  # made-up addresses
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
