@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from emporium.llm.copies import find_copies, normalized
 from emporium.llm.credentials import find_secrets, redact, word_ranks
-from emporium.llm.language import identify, learn_profiles
+from emporium.llm.language import UNKNOWN, identify, learn_profiles
 from emporium.llm.packing import pack
 from emporium.llm.shared import near_duplicates, text_key
-from emporium.llm.texts import read_table, tokenizer_file
+from emporium.llm.texts import free_name, read_table, tokenizer_file
 from emporium.session import work_folder
 
 # Near duplicates share this percentage of their runs of so many words.
@@ -22,8 +22,11 @@ NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language at all: those without text or letters."""
-    return docs.where(identify(F.col("text"), learn_profiles(docs))["letters"])
+    """Name the language of documents that lack it, and drop those in none: without text or letters."""
+    found = free_name(docs, "found")
+    marked = docs.withColumn(found, identify(F.col("text"), learn_profiles(docs))).where(F.col(found)["letters"])
+    guessed = F.nullif(F.col(found)["lang"], F.lit(UNKNOWN))
+    return marked.withColumn("lang", F.coalesce("lang", guessed)).select(docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,16 +35,16 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     found = find_copies(docs).where("kept").groupBy(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
     found.agg(F.count("*").alias("times")).write.parquet(f"{folder}/rows")
     kept = spark.read.parquet(f"{folder}/rows")
-    text = F.col("text").cast("string")
+    text = docs["text"].cast("string")
     same = F.sha2(normalized(text), 256)
 
     def rows(which: str) -> DataFrame:
-        return docs.join(kept.where(which), F.col("doc_id").eqNullSafe(F.col("kept_id")) & (same == F.col("kept_text")), "left_semi")
+        return docs.join(kept.where(which), docs["doc_id"].eqNullSafe(kept["kept_id"]) & (same == kept["kept_text"]), "left_semi")
 
     if kept.where("times > 1").isEmpty():
         return rows("times = 1")
     # Rows that repeat both id and text, such as a shard loaded twice: the longest text stays.
-    repeated = rows("times > 1").groupBy("doc_id", same).agg(F.max_by(F.struct("*"), F.struct(F.char_length(text), text)).alias("row"))
+    repeated = rows("times > 1").groupBy(docs["doc_id"], same).agg(F.max_by(F.struct("*"), F.struct(F.char_length(text), text)).alias("row"))
     return rows("times = 1").union(repeated.select("row.*"))
 
 
@@ -49,14 +52,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Keep the document with the smallest id of each group of near duplicates."""
     groups = near_duplicates(docs, NEAR_WORDS, NEAR_PERCENT)
     dropped = groups.where("not kept").select(F.col("doc_id").alias("dropped_id"), F.col("text_key").alias("dropped_text"))
-    return docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (text_key(F.col("text")) == F.col("dropped_text")), "left_anti")
+    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["dropped_id"]) & (text_key(docs["text"]) == dropped["dropped_text"]), "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret in the texts by a mark; other texts stay as they are."""
-    found = "found"
-    while found in docs.columns:
-        found += "_"
+    found = free_name(docs, "found")
     marked = docs.withColumn(found, find_secrets(F.col("text"), word_ranks(tokenizer_file("byte_bpe_50k.tiktoken")))["spans"])
     marked = marked.withColumn("text", redact(F.col("text"), F.col(found)))
     if "n_chars" in docs.columns:
@@ -67,7 +68,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and pack them into sequences of equal length and cost."""
-    return pack(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return pack(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
 STAGES = [
