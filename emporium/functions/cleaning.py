@@ -46,50 +46,12 @@ def _whole_part(c: Column) -> Column:
     return exact.try_cast("bigint")
 
 
-def int_value(c: Column) -> Column:
-    """Lenient integer: '58.90' -> 58, '1e3' -> 1000, '-12.9' -> -12, blanks -> null.
-
-    Null when the text is blank or NULL, does not parse, or is outside 32 bits;
-    pair it with :func:`int_failed` to tell those apart.
-    """
-    whole = _whole_part(c)
-    ok = is_number_text(c) & whole.between(INT_MIN, INT_MAX)
-    return F.when(ok, whole.cast("int"))
-
-
 def int_out_of_range(c: Column) -> Column:
     """The text is a number, but its whole part does not fit a 32-bit integer."""
     whole = _whole_part(c)
     return is_number_text(c) & F.coalesce(~whole.between(INT_MIN, INT_MAX), F.lit(True))
 
 
-def int_failed(c: Column) -> Column:
-    """The text carries a value that is not a 32-bit integer by the lenient rule."""
-    return ~is_blank_or_null(c) & (~is_number_text(c) | int_out_of_range(c))
-
-
-def double_value(c: Column) -> Column:
-    """A decimal number as double; blanks, NULL and junk give null."""
-    return F.when(is_number_text(c), strip_ws(c).try_cast("double"))
-
-
-def double_failed(c: Column) -> Column:
-    return ~is_blank_or_null(c) & ~is_number_text(c)
-
-
-def money_value(c: Column) -> Column:
-    """Exact decimal(10,2): '58.9' and '58.90' give 58.90, '1e3' gives 1000.00.
-
-    Halves round away from zero; null when blank, junk or too large.
-    """
-    exact = strip_ws(c).try_cast("decimal(38,18)")
-    return F.when(is_number_text(c), F.round(exact, 2).try_cast("decimal(10,2)"))
-
-
-def money_failed(c: Column) -> Column:
-    return ~is_blank_or_null(c) & money_value(c).isNull()
-
-
 def too_long(c: Column, width: int) -> Column:
     """Text longer than ``width`` characters (code points); null is never too long."""
     return F.coalesce(F.length(c) > width, F.lit(False))

@@ -2,10 +2,10 @@
 
 Order dates are month first, ``M/D/YYYY H:MM`` with one- or two-digit fields;
 feedback and pickup-limit dates are ISO, ``YYYY-MM-DD HH:MM:SS``.  A text
-*counts* when its whole text has the shape and names a real time.  Parsing is
-done from the captured fields with arithmetic checks and
-``make_timestamp_ntz``, so impossible days never raise under ANSI mode, no time
-zone is involved and no daylight-saving gap can shift a value.
+*counts* when its whole text has the shape and names a real time.  Each parser
+matches one regular expression and leaves the calendar to a cast that gives null
+for impossible days.  No time zone is involved, so no daylight-saving gap can
+shift a value.
 """
 
 from __future__ import annotations
@@ -16,77 +16,37 @@ from pyspark.sql import functions as F
 # Month-first order date, minutes precision, one- or two-digit fields.
 US_SHAPE = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 # ISO date and time to the second.
-ISO_SHAPE = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+ISO_SHAPE = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
-def _days_in_month(y: Column, m: Column) -> Column:
-    leap = ((y % 4 == 0) & (y % 100 != 0)) | (y % 400 == 0)
-    return (
-        F.when(m == 2, F.when(leap, 29).otherwise(28))
-        .when(m.isin(4, 6, 9, 11), 30)
-        .otherwise(31)
-    )
-
-
-def _fields(c: Column, shape: str, order: tuple[int, ...]) -> list[Column]:
-    # order maps (year, month, day, hour, minute, second) to capture groups; 0 = none
-    return [
-        F.regexp_extract(c, shape, g).try_cast("int") if g else F.lit(0)
-        for g in order
-    ]
+def _real(text: Column) -> Column:
+    # the calendar starts with year 1
+    return F.when(~text.startswith("0000"), text.try_cast("timestamp_ntz"))
 
 
-def _checked(c: Column, shape: str, order: tuple[int, ...]) -> tuple[Column, Column, Column]:
-    shaped = F.coalesce(c.rlike(shape), F.lit(False))
-    y, m, d, hh, mi, ss = _fields(c, shape, order)
-    real = (
-        m.between(1, 12)
-        & (d >= 1)
-        & (d <= _days_in_month(y, m))
-        & hh.between(0, 23)
-        & mi.between(0, 59)
-        & ss.between(0, 59)
-        & (y >= 1)
-    )
-    ts = F.make_timestamp_ntz(y, m, d, hh, mi, ss.cast("decimal(16,6)"))
-    return shaped, shaped & real, F.when(shaped & real, ts)
-
-
-def us_datetime_shaped(c: Column) -> Column:
-    return _checked(c, US_SHAPE, (3, 1, 2, 4, 5, 0))[0]
+def parse_us_datetime(c: Column) -> Column:
+    """Timestamp of a month-first text that counts, else null."""
+    # a text of another shape keeps its slashes, and no cast takes those
+    return F.when(c.contains("/"), _real(F.regexp_replace(c, US_SHAPE, "$3-$1-$2 $4:$5:00")))
 
 
 def us_datetime_counts(c: Column) -> Column:
     """Not null, month-first shape in full, and a real time."""
-    return _checked(c, US_SHAPE, (3, 1, 2, 4, 5, 0))[1]
-
-
-def parse_us_datetime(c: Column) -> Column:
-    """Timestamp of a counting month-first text, else null."""
-    return _checked(c, US_SHAPE, (3, 1, 2, 4, 5, 0))[2]
-
-
-def iso_datetime_shaped(c: Column) -> Column:
-    return _checked(c, ISO_SHAPE, (1, 2, 3, 4, 5, 6))[0]
-
-
-def iso_datetime_counts(c: Column) -> Column:
-    return _checked(c, ISO_SHAPE, (1, 2, 3, 4, 5, 6))[1]
+    return parse_us_datetime(c).isNotNull()
 
 
 def parse_iso_datetime(c: Column) -> Column:
-    return _checked(c, ISO_SHAPE, (1, 2, 3, 4, 5, 6))[2]
+    """Timestamp of an ISO text that counts, else null."""
+    return F.when(c.rlike(ISO_SHAPE), _real(c))
 
 
 def date_outcome(c: Column, shape: str) -> Column:
     """null, blank, valid, impossible or other, for a date profile."""
-    order = (3, 1, 2, 4, 5, 0) if shape == "us" else (1, 2, 3, 4, 5, 6)
-    regex = US_SHAPE if shape == "us" else ISO_SHAPE
-    shaped, valid, _ = _checked(c, regex, order)
+    regex, parse = (US_SHAPE, parse_us_datetime) if shape == "us" else (ISO_SHAPE, parse_iso_datetime)
     return (
         F.when(c.isNull(), "null")
         .when(F.trim(c) == "", "blank")
-        .when(valid, "valid")
-        .when(shaped, "impossible")
+        .when(parse(c).isNotNull(), "valid")
+        .when(c.rlike(regex), "impossible")
         .otherwise("other")
     )

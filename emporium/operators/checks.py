@@ -63,30 +63,18 @@ def foreign_key_violations(fact_sales: DataFrame, dims: dict[str, DataFrame]) ->
     """Sales lines whose non-null reference is absent from its dimension.
 
     ``dims`` maps each reference name (order, product, user, seller, time) to
-    its dimension.  The fact is scanned once: each line yields one
-    (reference, value) pair per reference, and all pairs meet the union of
-    the dimension keys, tagged the same way and deduplicated, in a single
-    left anti-join on (reference, value).  A hot value (the busiest seller)
-    is a skewed left side that adaptive execution splits.
+    its dimension.  Each dimension is one join that marks the lines it knows;
+    small ones are broadcast.  Only missing references become rows.
     """
-    pairs = F.array(
-        *[
-            F.struct(F.lit(name).alias("reference"), F.col(fact_col).cast("string").alias("value"))
-            for name, fact_col, _ in SALES_REFERENCES
-        ]
-    )
-    refs = (
-        fact_sales.select("OrderID", "LineItemNumber", F.explode(pairs).alias("_r"))
-        .select("OrderID", "LineItemNumber", "_r.reference", "_r.value")
-        .where(F.col("value").isNotNull())
-    )
-    keys = None
-    for name, _, dim_col in SALES_REFERENCES:
-        part = dims[name].select(F.lit(name).alias("reference"), F.col(dim_col).cast("string").alias("value"))
-        keys = part if keys is None else keys.unionByName(part)
-    return refs.join(keys.distinct(), ["reference", "value"], "left_anti").select(
-        "OrderID", "LineItemNumber", "reference", "value"
-    )
+    marked = fact_sales.select("LineItemNumber", *[F.col(column) for _, column, _ in SALES_REFERENCES])
+    missing = []
+    for name, column, dim_column in SALES_REFERENCES:
+        known = dims[name].select(F.col(dim_column).alias(f"_{name}")).where(F.col(f"_{name}").isNotNull()).distinct()
+        marked = marked.join(known, F.col(column) == F.col(f"_{name}"), "left")
+        lost = F.col(column).isNotNull() & F.col(f"_{name}").isNull()
+        missing.append(F.when(lost, F.struct(F.lit(name).alias("reference"), F.col(column).cast("string").alias("value"))))
+    failed = marked.select("OrderID", "LineItemNumber", F.explode(F.array_compact(F.array(*missing))).alias("_r"))
+    return failed.select("OrderID", "LineItemNumber", "_r.reference", "_r.value")
 
 
 def key_violation_count(table: DataFrame, key: list[str]) -> DataFrame:
@@ -103,8 +91,7 @@ def key_violation_count(table: DataFrame, key: list[str]) -> DataFrame:
 def column_limit_violations(lines: DataFrame, spec: FeedSpec) -> DataFrame:
     """Raw values longer than their declared width, or integers outside 32 bits.
 
-    One generate over the line: every column contributes a nullable problem
-    struct and only the non-null ones are kept.
+    Every column is tested where the line is read; only problems become rows.
     """
     checks = []
     for col in spec.columns:
@@ -117,15 +104,10 @@ def column_limit_violations(lines: DataFrame, spec: FeedSpec) -> DataFrame:
             problem = out if problem is None else F.coalesce(problem, out)
         if problem is None:
             continue
-        checks.append(
-            F.struct(
-                F.lit(col.name).alias("column_name"),
-                problem.alias("problem"),
-                F.length(raw).cast("int").alias("length"),
-            )
-        )
-    flagged = lines.select(*_LINE_ID, F.explode(F.array(*checks)).alias("c"))
-    return flagged.where(F.col("c.problem").isNotNull()).select(
+        found = F.struct(F.lit(col.name).alias("column_name"), problem.alias("problem"), F.length(raw).cast("int").alias("length"))
+        checks.append(F.when(problem.isNotNull(), found))
+    flagged = lines.select(*_LINE_ID, F.explode(F.array_compact(F.array(*checks))).alias("c"))
+    return flagged.select(
         F.lit(spec.feed).alias("feed"),
         *_LINE_ID,
         "c.column_name",

@@ -167,17 +167,12 @@ def clean_lines(lines: DataFrame, spec: FeedSpec) -> DataFrame:
 
 
 def _spread(lines: DataFrame) -> DataFrame:
-    """Spread an input read as fewer partitions than there are cores.
+    """Deal the lines out evenly.
 
-    A feed delivered as a few large unsplittable files is read by a few
-    tasks; a round-robin repartition lets every core parse it.  Inputs that
-    already have enough partitions (the normal case for big feeds) are left
-    as they are, so no extra shuffle is added at scale.
+    A feed may come as a few large files that only a few tasks can read, while
+    parsing is the costly part of staging.
     """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
+    return lines.repartition(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _materialized(df: DataFrame) -> DataFrame:
@@ -221,8 +216,9 @@ def classify(lines: DataFrame, spec: FeedSpec, history: DataFrame | None = None)
     df = _materialized(clean_lines(_spread(lines), spec))
     rejected = F.size("failed_columns") > 0
 
-    if not spec.key:
-        return _classify_unkeyed(df, spec, history)
+    if not spec.key:  # identical lines of one load all stay
+        settled = df.where(rejected).withColumn("disposition", F.lit("rejected"))
+        return _finish(judge(df.where(~rejected), spec, history).unionByName(settled, allowMissingColumns=True), spec)
 
     df = _first_line_flag(df, [*_LOAD, "_rawkey"], "_raw_first")
     pre = F.when(~F.col("_raw_first"), F.lit("batch_repeat")).when(rejected, F.lit("rejected"))
@@ -233,49 +229,39 @@ def classify(lines: DataFrame, spec: FeedSpec, history: DataFrame | None = None)
         pre = pre.when(~F.col("_clean_first"), F.lit("batch_repeat"))
     df = df.withColumn("_pre", pre)
 
-    candidates = df.where(F.col("_pre").isNull())
     settled = df.where(F.col("_pre").isNotNull()).withColumn("disposition", F.col("_pre"))
+    judged = judge(df.where(F.col("_pre").isNull()), spec, history)
+    return _finish(judged.unionByName(settled, allowMissingColumns=True), spec)
 
-    key = list(spec.key)
-    versions = candidates.select(*key, "row_hash", _load_position().alias("_load"))
+
+def version_key(spec: FeedSpec) -> list[str]:
+    """What tells staged lines apart: the key, or all values (their digest) for feeds without one."""
+    return list(spec.key) or ["row_hash"]
+
+
+def judge(candidates: DataFrame, spec: FeedSpec, history: DataFrame | None = None) -> DataFrame:
+    """Lines that carry a version of their key, each with its ``disposition`` by the loads before its own.
+
+    Only the part of the ``history`` that has one of their keys takes part.
+    Where few lines are judged, adaptive execution broadcasts their keys, and
+    the history is filtered as it is read instead of being shuffled.
+    """
+    key = version_key(spec)
+    version = list(dict.fromkeys([*key, "row_hash"]))
+    versions = candidates.select(*version, _load_position().alias("_load"))
     if history is not None:
-        versions = versions.unionByName(
-            history.select(*key, F.col("md5_hash").alias("row_hash"), _before_everything().alias("_load"))
-        )
-    by_version = versions.groupBy(*key, "row_hash").agg(F.min("_load").alias("_fv"))
+        known = history.withColumnRenamed("md5_hash", "row_hash").select(*version)
+        known = known.join(candidates.select(*key).distinct(), key, "left_semi")
+        versions = versions.unionByName(known.withColumn("_load", _before_everything()))
+    by_version = versions.groupBy(*version).agg(F.min("_load").alias("_fv"))
     by_key = by_version.groupBy(*key).agg(F.min("_fv").alias("_fk"))
-    staged = by_version.join(by_key, key, "inner").select(
-        *key,
-        "row_hash",
-        "_fk",
-        (F.col("_fv") == F.col("_fk")).alias("_staged"),
-    )
-    labelled = candidates.join(staged, [*key, "row_hash"], "inner").withColumn(
+    staged = by_version.join(by_key, key, "inner").select(*version, "_fk", (F.col("_fv") == F.col("_fk")).alias("_staged"))
+    return candidates.join(staged, version, "inner").withColumn(
         "disposition",
         F.when(_load_position() == F.col("_fk"), F.lit("new"))
         .when(F.col("_staged"), F.lit("duplicate"))
         .otherwise(F.lit("collision")),
     )
-    return _finish(labelled.unionByName(settled, allowMissingColumns=True), spec)
-
-
-def _classify_unkeyed(df: DataFrame, spec: FeedSpec, history: DataFrame | None) -> DataFrame:
-    """Lines without a key: identical lines of one load all stay; lines equal to
-    a line staged by an earlier load are duplicates."""
-    rejected = F.size("failed_columns") > 0
-    candidates = df.where(~rejected)
-    settled = df.where(rejected).withColumn("disposition", F.lit("rejected"))
-    versions = candidates.select("row_hash", _load_position().alias("_load"))
-    if history is not None:
-        versions = versions.unionByName(
-            history.select(F.col("md5_hash").alias("row_hash"), _before_everything().alias("_load"))
-        )
-    first = versions.groupBy("row_hash").agg(F.min("_load").alias("_fv"))
-    labelled = candidates.join(first, ["row_hash"], "inner").withColumn(
-        "disposition",
-        F.when(_load_position() == F.col("_fv"), F.lit("new")).otherwise(F.lit("duplicate")),
-    )
-    return _finish(labelled.unionByName(settled, allowMissingColumns=True), spec)
 
 
 def _finish(df: DataFrame, spec: FeedSpec) -> DataFrame:

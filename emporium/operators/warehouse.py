@@ -69,7 +69,7 @@ def dim_order(stage_order: DataFrame, corrected: bool = False) -> DataFrame:
     UserID stays null unless ``corrected``, which fills it from user_name.
     """
     user = F.col("user_name") if corrected else F.lit(None).cast("string")
-    return stage_order.where(dates.us_datetime_counts(F.col("order_date"))).select(
+    return stage_order.select(
         F.col("order_id").alias("OrderID"),
         user.alias("UserID"),
         F.col("order_status").alias("OrderStatus"),
@@ -78,7 +78,7 @@ def dim_order(stage_order: DataFrame, corrected: bool = False) -> DataFrame:
         dates.parse_us_datetime(F.col("pickup_date")).alias("PickupDate"),
         dates.parse_us_datetime(F.col("delivered_date")).alias("DeliveredDate"),
         dates.parse_us_datetime(F.col("estimated_time_delivery")).alias("EstimatedTimeDelivery"),
-    )
+    ).where(F.col("OrderDate").isNotNull())
 
 
 def calendar_rows(days: DataFrame, day: str = "FullDate") -> DataFrame:
@@ -110,12 +110,11 @@ def dim_time(stage_order: DataFrame) -> DataFrame:
 
 
 def _counting_orders(stage_order: DataFrame) -> DataFrame:
-    order_ts = dates.parse_us_datetime(F.col("order_date"))
-    return stage_order.where(dates.us_datetime_counts(F.col("order_date"))).select(
+    return stage_order.select(
         F.col("order_id").alias("_oid"),
         F.col("user_name").alias("UserID"),
-        cal.time_key(order_ts).alias("TimeKey"),
-    )
+        cal.time_key(dates.parse_us_datetime(F.col("order_date"))).alias("TimeKey"),
+    ).where(F.col("TimeKey").isNotNull())
 
 
 def fact_sales(stage_item: DataFrame, stage_order: DataFrame) -> DataFrame:
@@ -139,11 +138,25 @@ def fact_sales(stage_item: DataFrame, stage_order: DataFrame) -> DataFrame:
     )
 
 
+def items_without_order(stage_item: DataFrame, stage_order: DataFrame) -> DataFrame:
+    """Staged items whose order is not staged yet."""
+    return stage_item.join(stage_order.select("order_id"), "order_id", "left_anti").select(stage_item.columns)
+
+
 def fact_payment(stage_payment: DataFrame) -> DataFrame:
     """Every staged payment with PaymentID 1..N in (order_id, payment_sequential) order."""
-    numbered = dense_sequence(stage_payment, ["order_id", "payment_sequential"], "PaymentID")
-    return numbered.select(
-        F.col("PaymentID").cast("int").alias("PaymentID"),
+    return numbered_payments(payment_rows(stage_payment))
+
+
+def numbered_payments(payments: DataFrame) -> DataFrame:
+    """The rows of the payment fact with their gap-free PaymentID."""
+    numbered = dense_sequence(payments, ["OrderID", "PaymentSequential"], "PaymentID")
+    return numbered.select(F.col("PaymentID").cast("int").alias("PaymentID"), *payments.columns)
+
+
+def payment_rows(stage_payment: DataFrame) -> DataFrame:
+    """The payment fact without its PaymentID."""
+    return stage_payment.select(
         F.col("order_id").alias("OrderID"),
         F.col("payment_sequential").alias("PaymentSequential"),
         F.translate(F.col("payment_type"), "_", " ").alias("PaymentType"),
@@ -154,14 +167,13 @@ def fact_payment(stage_payment: DataFrame) -> DataFrame:
 
 def fact_feedback(stage_feedback: DataFrame) -> DataFrame:
     """Feedback whose sent and answer dates are both real ISO times."""
-    sent, answer = F.col("feedback_form_sent_date"), F.col("feedback_answer_date")
-    return stage_feedback.where(dates.iso_datetime_counts(sent) & dates.iso_datetime_counts(answer)).select(
+    return stage_feedback.select(
         F.col("feedback_id").alias("FeedbackID"),
         F.col("order_id").alias("OrderID"),
         F.col("feedback_score").alias("FeedbackScore"),
-        dates.parse_iso_datetime(sent).alias("FeedbackFormSentDate"),
-        dates.parse_iso_datetime(answer).alias("FeedbackAnswerDate"),
-    )
+        dates.parse_iso_datetime(F.col("feedback_form_sent_date")).alias("FeedbackFormSentDate"),
+        dates.parse_iso_datetime(F.col("feedback_answer_date")).alias("FeedbackAnswerDate"),
+    ).where(F.col("FeedbackFormSentDate").isNotNull() & F.col("FeedbackAnswerDate").isNotNull())
 
 
 SESSION_COLUMNS = (
@@ -175,12 +187,3 @@ SESSION_COLUMNS = (
 def dim_sessions(stage_sessions: DataFrame) -> DataFrame:
     """Plain copy of the staged sessions with their audit columns."""
     return stage_sessions.select("event_id", *SESSION_COLUMNS, "md5_hash", "dv_load_timestamp")
-
-
-def insert_absent(existing: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
-    """Rows of ``incoming`` whose key the existing table does not hold yet.
-
-    The insert side of ``INSERT ... ON CONFLICT DO NOTHING``: repeated incoming
-    keys are inserted once and existing rows are left alone.
-    """
-    return incoming.dropDuplicates(key).join(existing.select(*key), key, "left_anti")

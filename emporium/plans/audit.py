@@ -11,7 +11,10 @@ from emporium.operators import history as H
 from emporium.operators import profiles as P
 from emporium.operators import staging as S
 from emporium.plans.staging import labelled
+from emporium.session import work_folder
 from emporium.sources.feeds import read_feed
+from emporium.sources.published import PublishedTables
+from emporium.sources.store import StageStore
 from emporium.specs import FEEDS, KEYED_FEEDS, ORDERS, PRODUCTS, SESSIONS, USERS
 
 
@@ -37,9 +40,20 @@ def change_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _union([H.change_audit(labelled(spark, feed_dir, s), s) for s in KEYED_FEEDS])
 
 
-def latest_version_merge(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Current state of every order: the values of its latest version."""
-    return H.latest_versions(H.versioned_lines(labelled(spark, feed_dir, ORDERS)), ORDERS)
+def latest_version_merge(spark: SparkSession, feed_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the loads that landed since the last run into the current-state table of orders, and return it.
+
+    The table lies under ``root`` in buckets of its key, next to the stage that the
+    loads go through.  A merge rewrites the buckets that its orders fall into.
+    """
+    root = root or work_folder(spark, "current-orders")
+    store, tables = StageStore(spark, f"{root}/stage"), PublishedTables(spark, f"{root}/tables")
+    store.stage_pending(ORDERS, read_feed(spark, feed_dir, ORDERS))
+    merged = tables.latest().runs
+    runs = [run for run in store.runs([ORDERS]) if run not in merged]
+    incoming = H.latest_versions(H.versioned_lines(store.lines(ORDERS, runs)), ORDERS)
+    merge = lambda current, rows: H.merge_latest(current, rows, list(ORDERS.key))
+    return tables.merge("Current_Orders", incoming, list(ORDERS.key), merge, runs=frozenset(runs))
 
 
 def user_address_history(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -48,16 +62,6 @@ def user_address_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     return H.value_history(lines, "user_name", ["customer_zip_code", "customer_city", "customer_state"])
 
 
-def load_counts(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Per feed, load and disposition, the line count (computed, not stored)."""
-    return _union([S.load_counts(labelled(spark, feed_dir, s), s) for s in FEEDS.values()])
-
-
-def quarantine(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Rejected lines of every feed with their failed columns and raw values (computed, not stored)."""
-    return _union([S.quarantined_rows(labelled(spark, feed_dir, s), s) for s in FEEDS.values()])
-
-
 def feed_column_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Gaps, lengths and frequent texts of every raw feed column, to choose cleaning rules by."""
     return _union([P.column_profile(read_feed(spark, feed_dir, s), s) for s in FEEDS.values()])

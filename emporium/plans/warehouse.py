@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from emporium.operators import staging as S
 from emporium.operators import warehouse as W
 from emporium.plans.staging import labelled, staged
+from emporium.session import work_folder
 from emporium.sources.feeds import read_feed
+from emporium.sources.published import PublishedTables
 from emporium.specs import (
     FEEDBACK,
     ORDER_ITEMS,
@@ -82,14 +84,15 @@ def dim_sessions(spark: SparkSession, feed_dir: str) -> DataFrame:
     return W.dim_sessions(stage_rows(spark, feed_dir, SESSIONS))
 
 
-def dim_time_insert_new(spark: SparkSession, feed_dir: str, cutoff_batch: int = 40000) -> DataFrame:
-    """Days to add to a calendar built from loads before ``cutoff_batch``.
+def dim_time_insert_new(spark: SparkSession, feed_dir: str, root: str | None = None, cutoff_batch: int = 40000) -> DataFrame:
+    """Insert the days that a stored calendar lacks, and return them.
 
-    The existing calendar is rebuilt from the earlier loads only; the new one
-    from all loads.  Only absent keys are returned (an insert-if-absent), so
-    existing rows are never changed or repeated.
+    A calendar that is not stored yet under ``root`` is first built from the loads
+    before ``cutoff_batch``.  Days that are stored already keep their files, and a
+    second run inserts nothing.
     """
-    lines = read_feed(spark, feed_dir, ORDERS)
-    earlier = S.classify(lines.where(F.col("batch_id") < cutoff_batch), ORDERS).where("disposition = 'new'")
-    existing = W.dim_time(earlier)
-    return W.insert_absent(existing, W.dim_time(staged(spark, feed_dir, ORDERS)), ["TimeKey"])
+    tables = PublishedTables(spark, root or work_folder(spark, "calendar"))
+    if "Dim_Time" not in tables.latest().folders:
+        lines = read_feed(spark, feed_dir, ORDERS).where(F.col("batch_id") < cutoff_batch)
+        tables.insert_absent("Dim_Time", W.dim_time(S.classify(lines, ORDERS).where("disposition = 'new'")), ["TimeKey"])
+    return tables.insert_absent("Dim_Time", W.dim_time(staged(spark, feed_dir, ORDERS)), ["TimeKey"])

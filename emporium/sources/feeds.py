@@ -14,7 +14,3 @@ def feed_path(feed_dir: str, name: str) -> str:
 def read_feed(spark: SparkSession, feed_dir: str, spec: FeedSpec) -> DataFrame:
     """All lines of a landed feed: landing columns plus the raw texts."""
     return spark.read.parquet(feed_path(feed_dir, spec.feed))
-
-
-def read_table(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(feed_path(feed_dir, name))

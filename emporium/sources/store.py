@@ -20,24 +20,30 @@ loads on plain Parquet with one writer per feed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from emporium.operators import staging as S
 from emporium.specs import FeedSpec
 
 LOAD = ["batch_id", "landed_at"]
+LINE = [*LOAD, "line_no"]
 COMMIT_SCHEMA = StructType(
     [
         StructField("feed", StringType(), False),
         StructField("run", StringType(), False),
         StructField("batch_id", LongType(), False),
         StructField("landed_at", TimestampNTZType(), False),
+        StructField("withdrawn", BooleanType(), False),
     ]
 )
+# Lines of earlier runs that a withdrawal replaced, and what it changed about them.
+HIDDEN, CHANGES = "hidden", "changes"
 
 
 def new_run_id(label: str = "run") -> str:
@@ -74,25 +80,47 @@ class StageStore:
                 return None
             raise
 
-    def commits(self, feed: str | None = None) -> DataFrame:
-        """Committed loads: feed, run, batch_id, landed_at."""
-        if feed is None:
-            return self._read(f"{self.root}/_commits/*", COMMIT_SCHEMA)
-        return self._read(self.commits_path(feed), COMMIT_SCHEMA).where(F.col("feed") == feed)
+    def _log(self, feed: str) -> DataFrame:
+        # one folder per feed, so runs of different feeds can commit concurrently, and one for all feeds
+        return self._read(f"{self.root}/_commits/{{{feed},all}}", COMMIT_SCHEMA).where(F.col("feed") == feed)
+
+    def commits(self, feed: str) -> DataFrame:
+        """Staged loads, withdrawn ones included: feed, run, batch_id, landed_at."""
+        return self._log(feed).where("not withdrawn").drop("withdrawn")
+
+    def withdrawals(self, feed: str) -> DataFrame:
+        """Withdrawn loads: feed, run, batch_id, landed_at."""
+        return self._log(feed).where("withdrawn").drop("withdrawn")
 
     def committed_runs(self, feed: str) -> DataFrame:
-        return self.commits(feed).select("run").distinct()
+        return self._log(feed).select("run").distinct()
 
-    def lines(self, spec: FeedSpec) -> DataFrame | None:
-        """Labelled lines of every committed run of the feed, or None before the first."""
+    def runs(self, specs: list[FeedSpec]) -> dict[str, bool]:
+        """Every committed run of the feeds, and whether it withdrew loads."""
+        logs = [self._log(s.feed).select("run", "withdrawn").distinct() for s in specs]
+        return {r.run: r.withdrawn for r in reduce(DataFrame.union, logs).collect()}
+
+    def _visible(self, spec: FeedSpec) -> DataFrame | None:
+        """Lines of committed runs with their ``run``, without withdrawn loads and replaced lines."""
         df = self._read(self.lines_path(spec.feed))
         if df is None:
             return None
-        return df.join(self.committed_runs(spec.feed), "run", "left_semi").select(*S.labelled_columns(spec))
-
-    def stage(self, spec: FeedSpec) -> DataFrame | None:
+        df = df.join(self.committed_runs(spec.feed), "run", "left_semi")
+        hidden = self.derived(HIDDEN, spec)
+        if hidden is None:
+            return df
+        return df.join(self.withdrawals(spec.feed), LOAD, "left_anti").join(hidden, ["run", *LINE], "left_anti")
+
+    def lines(self, spec: FeedSpec, runs: Iterable[str] | None = None) -> DataFrame | None:
+        """Labelled lines of the feed, of all runs or of the given ones; None before the first run."""
+        df = self._visible(spec)
+        if df is not None and runs is not None:
+            df = df.where(F.col("run").isin(*runs))
+        return None if df is None else df.select(*S.labelled_columns(spec))
+
+    def stage(self, spec: FeedSpec, runs: Iterable[str] | None = None) -> DataFrame | None:
         """The stage table: new lines with their digest and load time."""
-        lines = self.lines(spec)
+        lines = self.lines(spec, runs)
         return None if lines is None else S.staged_rows(lines, spec)
 
     def archive(self, spec: FeedSpec) -> DataFrame | None:
@@ -108,8 +136,8 @@ class StageStore:
         if df is None:
             return None
         counts = df.join(self.committed_runs(spec.feed), "run", "left_semi")
-        # a load that arrived in parts was counted by several runs
-        return counts.groupBy("feed", "batch_id", "landed_at", "disposition").agg(F.sum("lines").alias("lines"))
+        # a load that arrived in parts was counted by several runs, and withdrawals correct earlier counts
+        return counts.groupBy("feed", "batch_id", "landed_at", "disposition").agg(F.sum("lines").alias("lines")).where("lines <> 0")
 
     def derived_path(self, name: str, feed: str) -> str:
         return f"{self.root}/derived/{name}/{feed}"
@@ -119,7 +147,17 @@ class StageStore:
         df = self._read(self.derived_path(name, spec.feed))
         if df is None:
             return None
-        return df.join(self.committed_runs(spec.feed), "run", "left_semi").drop("run")
+        df = df.join(self.committed_runs(spec.feed), "run", "left_semi").drop("run")
+        return df.withColumnRenamed("line_run", "run")
+
+    def changes(self, spec: FeedSpec) -> DataFrame:
+        """Lines to which withdrawals gave another disposition: the old and the new one."""
+        changed = self.derived(CHANGES, spec)
+        columns = [F.lit(spec.feed).alias("feed"), "batch_id", "line_no", "landed_at"]
+        if changed is None:
+            empty = "batch_id bigint, line_no bigint, landed_at timestamp_ntz, old_disposition string, new_disposition string"
+            return self.spark.createDataFrame([], empty).select(*columns, "old_disposition", "new_disposition")
+        return changed.select(*columns, "old_disposition", F.col("disposition").alias("new_disposition"))
 
     # -- writing ---------------------------------------------------------------
     def write_run(
@@ -150,7 +188,7 @@ class StageStore:
 
     def commit(self, spec: FeedSpec, written: DataFrame, run: str) -> None:
         loads = written.select("batch_id", "landed_at").distinct()
-        record = loads.select(F.lit(spec.feed).alias("feed"), F.lit(run).alias("run"), "batch_id", "landed_at")
+        record = loads.select(F.lit(spec.feed).alias("feed"), F.lit(run).alias("run"), "batch_id", "landed_at", F.lit(False).alias("withdrawn"))
         record.coalesce(1).write.mode("append").parquet(self.commits_path(spec.feed))
 
     def stage_pending(
@@ -169,11 +207,48 @@ class StageStore:
         if committed is not None:
             # only runs that hold loads which are delivered again are searched for their lines
             again = self.commits(spec.feed).join(feed_lines.select(*LOAD).distinct(), LOAD, "left_semi")
-            known = committed.join(again, ["run", *LOAD], "left_semi").select(*LOAD, "line_no")
-            pending = feed_lines.join(known, [*LOAD, "line_no"], "left_anti")
+            known = committed.join(again, ["run", *LOAD], "left_semi").select(*LINE)
+            pending = feed_lines.join(known, LINE, "left_anti").join(self.withdrawals(spec.feed), LOAD, "left_anti")
         if pending.isEmpty():
             return None
         run = run or new_run_id()
         history = self.stage(spec)
         self.write_run(spec, S.classify(pending, spec, history), run, derived=derived)
         return run
+
+    def withdraw(self, specs: list[FeedSpec], faulty: Column) -> None:
+        """Take the ``faulty`` loads, a condition on ``batch_id`` and ``landed_at``, out of all tables of the feeds.
+
+        Afterwards everything reads as if these loads had never come, and they
+        are not staged again.  Only lines whose key was first staged by a
+        withdrawn load are judged again.  If any feed fails, none changes;
+        loads that were withdrawn before are left alone.
+        """
+        run = new_run_id("withdrawal")
+        taken = []
+        for spec in specs:
+            lines = self._visible(spec)
+            loads = None if lines is None else self.commits(spec.feed).join(self.withdrawals(spec.feed), LOAD, "left_anti").where(faulty)
+            if loads is None or loads.isEmpty():
+                continue
+            self._write_withdrawal(spec, lines, faulty, run)
+            taken.append(loads.select("feed", F.lit(run).alias("run"), *LOAD, F.lit(True).alias("withdrawn")).distinct())
+        if taken:
+            reduce(DataFrame.union, taken).coalesce(1).write.mode("append").parquet(self.commits_path("all"))
+
+    def _write_withdrawal(self, spec: FeedSpec, lines: DataFrame, faulty: Column, run: str) -> None:
+        key = S.version_key(spec)
+        gone, kept = lines.where(faulty), lines.where(~faulty)
+        freed = gone.where("disposition = 'new'").select(*key).distinct()
+        again = kept.where("disposition in ('duplicate', 'collision')").join(freed, key, "left_semi")
+        again = again.withColumnsRenamed({"disposition": "old_disposition", "run": "line_run"})
+        changed = S.judge(again, spec).where("disposition <> old_disposition")
+        changes = f"{self.derived_path(CHANGES, spec.feed)}/run={run}"
+        changed.select(*S.labelled_columns(spec), "old_disposition", "line_run").write.parquet(changes)
+        changed = self.spark.read.parquet(changes)
+        changed.select("line_run", *LINE).write.parquet(f"{self.derived_path(HIDDEN, spec.feed)}/run={run}")
+        changed.select(*S.labelled_columns(spec)).write.partitionBy("disposition").parquet(f"{self.lines_path(spec.feed)}/run={run}")
+        count = lambda rows, disposition, n: rows.select(*LOAD, F.col(disposition).alias("disposition"), F.lit(n).alias("n"))
+        counts = count(gone, "disposition", -1).union(count(changed, "old_disposition", -1)).union(count(changed, "disposition", 1))
+        counts = counts.groupBy(*LOAD, "disposition").agg(F.sum("n").alias("lines"))
+        counts.select(F.lit(spec.feed).alias("feed"), *LOAD, "disposition", "lines").write.parquet(f"{self.summary_path(spec.feed)}/run={run}")

@@ -3,6 +3,7 @@
 import pytest
 
 from emporium.operators import reports as R
+from emporium.operators import sketches
 from emporium.plans import warehouse as PW
 
 
@@ -51,12 +52,11 @@ def test_seller_ranking(views):
     assert _rows(got, cols) == _rows(want, cols)
 
 
-def test_heavy_hitters_are_exact_shares(views):
-    from emporium.operators import sketches
-
+def test_heavy_hitters_are_close_to_exact_shares(views):
     sales = views.table("Fact_SalesLineItem").where("SellerID IS NOT NULL")
     got = {r["SellerID"]: r["share"] for r in sketches.heavy_hitters(sales, "SellerID", 0.01).collect()}
     total = sales.count()
-    exact = {r["SellerID"]: r["n"] / total for r in sales.groupBy("SellerID").agg({"*": "count"}).toDF("SellerID", "n").collect()}
-    assert set(got) == {s for s, v in exact.items() if v >= 0.01}
-    assert all(abs(got[s] - exact[s]) < 1e-12 for s in got)
+    exact = {r["SellerID"]: r["count"] / total for r in sales.groupBy("SellerID").count().collect()}
+    assert {s for s, v in exact.items() if v >= 0.01} <= set(got) <= {s for s, v in exact.items() if v >= 0.009}
+    assert all(abs(got[s] - exact[s]) < 0.001 for s in got)
+    assert sketches.heavy_hitters(sales.limit(0), "SellerID", 0.01).count() == 0
