@@ -23,6 +23,11 @@ def session_segments(spark: SparkSession, feed_dir: str, k: int = 5) -> DataFram
     return M.segment_sessions(sessions, k=k, keep=[*KEY, "event_id", "Revenue"])
 
 
+def segment_profiles(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Size, purchase share and mean behaviour of five segments of all staged sessions."""
+    return M.segment_profiles(staged(spark, feed_dir, SESSIONS))
+
+
 def purchase_intent_model(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Train on sessions outside the held-out cycles; score every held-out session."""
     sessions = staged(spark, feed_dir, SESSIONS)
