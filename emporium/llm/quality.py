@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.texts import held_out, read_table
+from emporium.session import checkpoint_root
 
 # Labelled rows that are learned from; a sample by a hash of the id if there are more.
 FIT_ROWS = 200_000
@@ -99,7 +100,9 @@ def fit(rows: DataFrame) -> Model:
     rows = rows.where("label is not null")
     share = max(1, rows.count() // FIT_ROWS)
     fold = F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")
-    rows = rows.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(share)) == 0).select(fold.alias("fold"), F.col("label").cast("double"), "stats").coalesce(8)
+    rows = rows.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(share)) == 0).select(fold.alias("fold"), F.col("label").cast("double"), "stats")
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint().coalesce(8)  # all tasks look for the labelled rows; few go through those found
     columns = [F.col("stats")[i] for i in range(len(STATISTICS))]
     moments = np.array(rows.select(*(F.avg(c) for c in columns), *(F.stddev_pop(c) for c in columns)).first(), float).reshape(2, -1)
     empty = np.isnan(moments).any()
@@ -143,6 +146,7 @@ def score_stats(stats: Column, model: Model) -> Column:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The chance that each document is of good quality, learned from labels that are not held out."""
+    checkpoint_root(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", text_statistics(F.col("text")).alias("stats")).checkpoint()
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label")).where(~held_out(F.col("doc_id")))
     scored = docs.withColumn("score", score_stats(F.col("stats"), fit(docs.join(labels, "doc_id"))))
