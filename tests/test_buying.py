@@ -56,3 +56,15 @@ def test_json_lines_are_compared_whole(spark, tmp_path):
     for _ in range(2):  # a second run finds nothing new
         got = staging.stage_json_feeds(spark, str(tmp_path), f"{tmp_path}/store", [SELLERS]).collect()
         assert sorted((r.batch_id, r.line_no, r.disposition) for r in got) == [(1, 1, "new"), (1, 2, "new"), (2, 1, "new"), (3, 1, "duplicate"), (3, 2, "new")]
+
+
+def test_months_fill_up_as_late_lines_land(spark):
+    day = lambda month, day: datetime(2018, month, day)
+    orders = [("a", "1/31/2018 9:00", day(1, 31)), ("b", "1/5/2018 9:00", day(2, 1)), ("c", "1/5/2018 9:00", day(7, 1)), ("d", "junk", day(1, 1)), ("e", "2/5/2018 9:00", day(8, 1))]
+    items = [("a", 5, day(1, 31)), ("a", None, day(2, 8)), ("b", 7, day(1, 1)), ("c", 1, day(1, 1)), ("d", 1, day(1, 1)), ("e", 9, day(2, 1)), ("lost", 1, day(1, 1))]  # made-up sales
+    got = buying.month_completeness(
+        spark.createDataFrame(items, "order_id string, price int, landed_at timestamp_ntz"), spark.createDataFrame(orders, "order_id string, order_date string, landed_at timestamp_ntz")
+    )
+    rows = {(r.month, r.weeks_after): (r.orders, r.items, float(r.revenue), r.share) for r in got.collect()}
+    assert len(rows) == 26 and all(rows[2, w] == (0, 0, 0.0, 0.0) for w in range(13))
+    assert rows[1, 0] == (1, 1, 5.0, 0.25) and rows[1, 1] == (2, 2, 12.0, 0.5) and all(rows[1, w] == (2, 3, 12.0, 0.75) for w in range(2, 13))
