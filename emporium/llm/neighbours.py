@@ -22,9 +22,10 @@ from emporium.session import checkpoint_root
 NEAREST = 20
 # Width of the error bounds in standard deviations of the estimate.
 CONFIDENCE = 2.5
-# Vectors and queries that meet in one task at a time.
-BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 1024
-INDEX = "vec_id long, vector array<float>, code binary, length float, fit float"
+# Components of the vectors and of the queries that meet in one task at a time.
+BLOCK_VECTORS, BLOCK_QUERIES = 1 << 21, 1 << 19
+# Queries whose estimates are worked out together.
+TOGETHER = 16
 
 
 def rotation(dimension: int, seed: int = 7) -> np.ndarray:
@@ -41,10 +42,13 @@ def encode_vectors(vectors: DataFrame, dimension: int) -> DataFrame:
 
     Rows without an id take no part, nor do vectors that are null, zero, of
     another dimension, or hold null or non-finite components.  Of several
-    vectors with one id the smallest counts.
+    vectors with one id the smallest counts.  Components keep their precision,
+    those that are no floating-point numbers become doubles.
     """
+    given = vectors.schema["embedding"].dataType.simpleString()
+    kind = given if given == "array<float>" else "array<double>"
     usable = (
-        vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>").alias("vector"))
+        vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"))
         .where(f"vec_id is not null and size(vector) = {dimension}")
         .where("forall(vector, x -> x is not null and not isnan(x) and abs(x) < float('infinity')) and exists(vector, x -> x <> 0)")
         .groupBy("vec_id")
@@ -61,35 +65,46 @@ def encode_vectors(vectors: DataFrame, dimension: int) -> DataFrame:
                 turned = (x / length[:, None]) @ turn
                 fit = np.abs(turned).sum(axis=1) / math.sqrt(dimension)
                 codes = [row.tobytes() for row in np.packbits(turned > 0, axis=1)]
-                columns = [batch.column(0), batch.column(1), pa.array(codes, pa.binary()), pa.array(length, pa.float32()), pa.array(fit, pa.float32())]
+                columns = [batch.column(0), batch.column(1), pa.array(codes, pa.binary()), pa.array(length), pa.array(fit, pa.float32())]
                 yield pa.RecordBatch.from_arrays(columns, ["vec_id", "vector", "code", "length", "fit"])
 
-    return usable.mapInArrow(encode, INDEX)
+    return usable.mapInArrow(encode, f"vec_id long, vector {kind}, code binary, length double, fit float")
 
 
 def search_block(index: pa.Table, queries: pa.Table, dimension: int, nearest: int, confidence: float) -> pa.Table:
-    """The ``nearest`` of an index block for each query, with exact inner products."""
+    """The ``nearest`` of an index block for each query, with exact inner products.
+
+    Estimates are of queries of length one and vectors of at most that length,
+    which leaves their order as it is.
+    """
     ids, query_ids = index["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
-    vectors = matrix(index["vector"].combine_chunks(), dimension).astype(float)
+    vectors = matrix(index["vector"].combine_chunks(), dimension)
     wanted = matrix(queries["vector"].combine_chunks(), dimension).astype(float)
-    codes = np.frombuffer(b"".join(index["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
-    signs = np.unpackbits(codes, axis=1, count=dimension).astype(np.float32) * 2 - 1
-    length, fit = index["length"].to_numpy(), np.minimum(index["fit"].to_numpy(), 1)
-    scale = length / fit / math.sqrt(dimension)
-    spread = confidence * length * np.sqrt(1 - fit**2) / fit / math.sqrt(max(1, dimension - 1))
-    turned = (wanted @ rotation(dimension)).astype(np.float32)
     out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    for i, query in enumerate(query_ids):
-        guess = signs @ turned[i] * scale
-        error = spread * np.linalg.norm(wanted[i])
-        other = np.flatnonzero(ids != query)
-        if len(other) > nearest:
-            low = (guess - error)[other]
-            least = np.partition(low, len(low) - nearest)[len(low) - nearest]
-            other = other[(guess + error)[other] >= least]
-        score = vectors[other] @ wanted[i]
-        best = np.lexsort((ids[other], -score))[:nearest]
-        out.append((np.full(len(best), query), ids[other][best], score[best]))
+    if len(ids) and len(query_ids):
+        codes = np.frombuffer(b"".join(index["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        length, fit = index["length"].to_numpy(), np.clip(index["fit"].to_numpy().astype(float), 1e-6, 1)
+        length = length / length.max()
+        signs = np.unpackbits(codes, axis=1, count=dimension).astype(np.float32) * 2 - 1
+        signs *= (length / fit / math.sqrt(dimension)).astype(np.float32)[:, None]
+        # The last term covers the rounding of the estimates.
+        error = (confidence * length * np.sqrt(1 - fit**2) / fit / math.sqrt(max(1, dimension - 1)) + 1e-5).astype(np.float32)
+        unit = wanted / np.abs(wanted).max(axis=1, keepdims=True)
+        turned = (unit / np.linalg.norm(unit, axis=1, keepdims=True) @ rotation(dimension)).astype(np.float32)
+        order = np.argsort(ids)
+        own = order[np.minimum(np.searchsorted(ids, query_ids, sorter=order), len(ids) - 1)]
+        for start in range(0, len(query_ids), TOGETHER):
+            for i, guess in enumerate(turned[start : start + TOGETHER] @ signs.T, start):
+                low, itself = guess - error, ids[own[i]] == query_ids[i]
+                if itself:
+                    low[own[i]] = -np.inf
+                least = np.partition(low, len(low) - nearest)[len(low) - nearest] if len(low) > nearest else -np.inf
+                near = np.flatnonzero(guess + error >= least)
+                if itself:
+                    near = near[near != own[i]]
+                score = vectors[near].astype(float) @ wanted[i]
+                best = np.lexsort((ids[near], -score))[:nearest]
+                out.append((np.full(len(best), query_ids[i]), ids[near][best], score[best]))
     columns = [np.concatenate(c) for c in zip(*out)] if out else [np.array([], t) for t in ("i8", "i8", "f8")]
     return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
@@ -100,7 +115,7 @@ def search(index: DataFrame, queries: DataFrame, dimension: int, nearest: int =
     Both sides are dealt into blocks of bounded size, and each pair of blocks is
     one task's group.  A query does not find its own id; ties go to smaller ids.
     """
-    parts, blocks = (-(-max(1, df.count()) // size) for df, size in ((index, BLOCK_VECTORS), (queries, BLOCK_QUERIES)))
+    parts, blocks = (-(-max(1, df.count() * dimension) // size) for df, size in ((index, BLOCK_VECTORS), (queries, BLOCK_QUERIES)))
     deal = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = index.withColumn("part", deal(parts)).withColumn("block", every(blocks))

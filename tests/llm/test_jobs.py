@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +82,27 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert [(r.vec_id, r.score) for r in got] == [(1, 2.0), (2, 2.0), (7, -1.0)]
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_nearest_of_many_vectors(spark, kind, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_VECTORS", 24 * 1000)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 24 * 70)
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(4000, 24)) * draw.lognormal(size=(4000, 1))
+    vectors[2000:2100] = vectors[0]  # copies of a query
+    vectors = vectors.astype(np.float32 if kind == "float" else float).astype(float)
+    table = spark.createDataFrame(pd.DataFrame({"vec_id": range(4000), "embedding": vectors.tolist()}), f"vec_id long, embedding array<{kind}>")
+    index = neighbours.encode_vectors(table, 24)
+    found = neighbours.search(index, index.where("vec_id % 20 = 0"), 24).toPandas().sort_values(["query_id", "rank"])
+    right = 0
+    for query, rows in found.groupby("query_id"):
+        score = vectors @ vectors[query]
+        assert len(rows) == 20 and np.allclose(rows.score, score[rows.vec_id], rtol=1e-12)
+        score[query] = -np.inf
+        right += len({*rows.vec_id} & {*np.lexsort((np.arange(4000), -score))[:20]})
+    assert found.query_id.nunique() == 200 and right >= 0.97 * 4000
+    assert neighbours.search(index.limit(0), index.limit(0), 24).count() == 0
+
+
 def test_pages_survive_an_archive(spark, tmp_path):
     pages = spark.createDataFrame([(1, "u", "é"), (2, None, "é"), (3, "v", None), (4, "w\n", "")], "page_id long, url string, html string")
     records = {r.record_id: r for r in archives.read_packages(archives.archive_pages(pages, str(tmp_path))).collect()}
