@@ -20,7 +20,7 @@ loads on plain Parquet with one writer per feed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from emporium.operators import staging as S
+from emporium.session import checkpoint_root
 from emporium.specs import FeedSpec
 
 LOAD = ["batch_id", "landed_at"]
@@ -42,7 +43,7 @@ COMMIT_SCHEMA = StructType(
         StructField("withdrawn", BooleanType(), False),
     ]
 )
-# Lines of earlier runs that a withdrawal replaced, and what it changed about them.
+# Lines of earlier runs that a withdrawal or a replay replaced, and what it changed about them.
 HIDDEN, CHANGES = "hidden", "changes"
 
 
@@ -96,9 +97,11 @@ class StageStore:
         return self._log(feed).select("run").distinct()
 
     def runs(self, specs: list[FeedSpec]) -> dict[str, bool]:
-        """Every committed run of the feeds, and whether it withdrew loads."""
-        logs = [self._log(s.feed).select("run", "withdrawn").distinct() for s in specs]
-        return {r.run: r.withdrawn for r in reduce(DataFrame.union, logs).collect()}
+        """Every committed run of the feeds, and whether it changed what earlier runs had staged."""
+        logs = [self._log(s.feed).select("run", "withdrawn") for s in specs]
+        replaced = [self._read(self.derived_path(HIDDEN, s.feed)) for s in specs]
+        logs += [lines.select("run", F.lit(True)).join(self.committed_runs(s.feed), "run", "left_semi") for s, lines in zip(specs, replaced) if lines is not None]
+        return {r.run: r.changed for r in reduce(DataFrame.union, logs).groupBy("run").agg(F.max("withdrawn").alias("changed")).collect()}
 
     def _visible(self, spec: FeedSpec) -> DataFrame | None:
         """Lines of committed runs with their ``run``, without withdrawn loads and replaced lines."""
@@ -151,7 +154,7 @@ class StageStore:
         return df.withColumnRenamed("line_run", "run")
 
     def changes(self, spec: FeedSpec) -> DataFrame:
-        """Lines to which withdrawals gave another disposition: the old and the new one."""
+        """Lines to which withdrawals and replays gave another disposition: the old and the new one."""
         changed = self.derived(CHANGES, spec)
         columns = [F.lit(spec.feed).alias("feed"), "batch_id", "line_no", "landed_at"]
         if changed is None:
@@ -248,7 +251,54 @@ class StageStore:
         changed = self.spark.read.parquet(changes)
         changed.select("line_run", *LINE).write.parquet(f"{self.derived_path(HIDDEN, spec.feed)}/run={run}")
         changed.select(*S.labelled_columns(spec)).write.partitionBy("disposition").parquet(f"{self.lines_path(spec.feed)}/run={run}")
-        count = lambda rows, disposition, n: rows.select(*LOAD, F.col(disposition).alias("disposition"), F.lit(n).alias("n"))
-        counts = count(gone, "disposition", -1).union(count(changed, "old_disposition", -1)).union(count(changed, "disposition", 1))
+        self._write_corrections(spec, run, [(gone, "disposition", -1), (changed, "old_disposition", -1), (changed, "disposition", 1)])
+
+    def _write_corrections(self, spec: FeedSpec, run: str, parts: list[tuple[DataFrame, str, int]]) -> None:
+        """Correct the load summary: each part's lines count ``n`` times for the disposition in its column."""
+        counts = reduce(DataFrame.union, [rows.select(*LOAD, F.col(c).alias("disposition"), F.lit(n).alias("n")) for rows, c, n in parts])
         counts = counts.groupBy(*LOAD, "disposition").agg(F.sum("n").alias("lines"))
         counts.select(F.lit(spec.feed).alias("feed"), *LOAD, "disposition", "lines").write.parquet(f"{self.summary_path(spec.feed)}/run={run}")
+
+    def replay(self, specs: list[FeedSpec], landed: Callable[[FeedSpec], DataFrame]) -> None:
+        """Stage quarantined lines again, after a rule for reading the feeds was mended.
+
+        ``landed`` gives a feed's lines as they are read now; lines that had no
+        fault must read as before.  Afterwards all tables are as if the feeds had
+        always been read that way: a mended line takes its place in load order, and
+        lines that share its key are judged again.  Lines that were never staged
+        stay out.  If any feed fails, none changes, and a second replay finds
+        nothing to do.
+        """
+        run = new_run_id("replay")
+        taken = []
+        for spec in specs:
+            lines = self._visible(spec)
+            if lines is not None and self._write_replay(spec, lines, landed(spec), run):
+                loads = self.spark.read.parquet(f"{self.lines_path(spec.feed)}/run={run}").select(*LOAD).distinct()
+                taken.append(loads.select(F.lit(spec.feed).alias("feed"), F.lit(run).alias("run"), *LOAD, F.lit(False).alias("withdrawn")))
+        if taken:
+            reduce(DataFrame.union, taken).coalesce(1).write.mode("append").parquet(self.commits_path("all"))
+
+    def _write_replay(self, spec: FeedSpec, lines: DataFrame, landed: DataFrame, run: str) -> bool:
+        """Write the lines that a replay replaces and their successors; false if no faulty line reads differently."""
+        checkpoint_root(self.spark)
+        # keys with equal hashes are judged together, which changes nothing for either
+        key = F.xxhash64(*S.version_key(spec))
+        faulty = lines.where("raw is not null").select(*LINE, F.col("raw").alias("old_raw"), key.alias("old_key"))
+        read = S.clean_lines(landed.join(faulty, LINE, "left_semi"), spec).select(*LINE, "raw", key.alias("key"))
+        mended = faulty.join(read, LINE).where(~F.col("raw").eqNullSafe(F.col("old_raw"))).select("old_key", "key").distinct().checkpoint()
+        if mended.isEmpty():
+            return False
+        keys = mended.select(F.explode(F.array("old_key", "key")).alias("key")).distinct()
+        old = lines.withColumn("key", key).join(keys, "key", "left_semi")
+        old = old.select(F.col("run").alias("line_run"), *LINE, F.col("disposition").alias("old_disposition")).checkpoint()
+        old.select("line_run", *LINE).write.parquet(f"{self.derived_path(HIDDEN, spec.feed)}/run={run}")
+
+        folder = f"{self.lines_path(spec.feed)}/run={run}"
+        judged = S.classify(landed.join(old, LINE, "left_semi"), spec)
+        judged.select(*S.labelled_columns(spec)).write.partitionBy("disposition").parquet(folder)
+        new = self.spark.read.parquet(folder)
+        changed = new.join(old, LINE).where("disposition <> old_disposition")
+        changed.select(*S.labelled_columns(spec), "old_disposition", "line_run").write.parquet(f"{self.derived_path(CHANGES, spec.feed)}/run={run}")
+        self._write_corrections(spec, run, [(old, "old_disposition", -1), (new, "disposition", 1)])
+        return True

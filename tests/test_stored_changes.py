@@ -9,7 +9,7 @@ from emporium.plans import audit, loading, refresh, staging, warehouse
 from emporium.session import work_folder
 from emporium.sources.published import PublishedTables
 from emporium.sources.store import StageStore
-from emporium.specs import ORDER_ITEMS, ORDERS, SESSIONS
+from emporium.specs import ORDER_ITEMS, ORDERS, PRODUCTS, SESSIONS
 from tests.conftest import sf_dir
 
 
@@ -83,6 +83,33 @@ def test_withdrawal_takes_effect_for_all_feeds_or_none(spark, small, monkeypatch
     assert all(same(store.lines(s), lines[s.feed]) for s in (ORDERS, SESSIONS))
 
 
+@pytest.mark.parametrize("spec", [ORDER_ITEMS, PRODUCTS, SESSIONS], ids=lambda s: s.feed)
+def test_replayed_lines_take_their_place(spark, small, spec):
+    lines = spark.read.parquet(f"{small}/{spec.feed}.parquet")
+    # more faults, made up for the test: in values, in a numeric key, and two in one line
+    spoilt = {ORDER_ITEMS: ["price", "order_item_id"], PRODUCTS: ["product_photos_qty"], SESSIONS: ["Browser"]}[spec]
+    for i, name in enumerate(spoilt):
+        lines = lines.withColumn(name, F.when(F.pmod(F.hash("batch_id", "line_no"), F.lit(5)) == i, "n/a").otherwise(F.col(name)))
+    other = {ORDER_ITEMS: "shipping_cost", PRODUCTS: "product_width_cm", SESSIONS: "Revenue"}[spec]
+    lines = lines.withColumn(other, F.when(F.col("line_no") % 10 == 0, "much too long to count").otherwise(F.col(other)))
+    lines = lines.checkpoint()
+    mended = loading.read_mended(lines, spec)
+    store, clean = StageStore(spark, work_folder(spark, "store")), StageStore(spark, work_folder(spark, "store"))
+    store.stage_pending(spec, lines)
+    clean.stage_pending(spec, mended)
+    before = store.lines(spec).checkpoint()
+    key = ["batch_id", "line_no", "landed_at"]
+    moved = before.select(*key, F.col("disposition").alias("old")).join(clean.lines(spec).select(*key, "disposition"), key).where("old <> disposition")
+    assert not moved.isEmpty()
+    for _ in range(2):
+        store.replay([spec], lambda _: mended)
+        assert same(store.lines(spec), clean.lines(spec)) and store.lines(spec).count() == lines.count()
+        assert same(store.summary(spec), clean.summary(spec))
+        assert same(store.changes(spec).drop("feed").toDF(*key, "old", "disposition"), moved)
+        assert store.stage_pending(spec, mended) is None
+    assert sorted(store.runs([spec]).values()) == [False, True]
+
+
 def test_calendar_takes_absent_days_only(spark, small):
     root = work_folder(spark, "calendar")
     tables = PublishedTables(spark, root)
