@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
-from emporium.operators import buying, profiles
+from emporium.operators import buying, profiles, promises
 from emporium.plans import staging
 from emporium.specs import SELLERS
 
@@ -68,3 +68,22 @@ def test_months_fill_up_as_late_lines_land(spark):
     rows = {(r.month, r.weeks_after): (r.orders, r.items, float(r.revenue), r.share) for r in got.collect()}
     assert len(rows) == 26 and all(rows[2, w] == (0, 0, 0.0, 0.0) for w in range(13))
     assert rows[1, 0] == (1, 1, 5.0, 0.25) and rows[1, 1] == (2, 2, 12.0, 0.5) and all(rows[1, w] == (2, 3, 12.0, 0.75) for w in range(2, 13))
+
+
+def test_promised_times_come_from_the_nearest_deliveries(spark):
+    shape = "order_id string, placed timestamp_ntz, days double, origin string, destination string"
+    at = datetime(2018, 3, 1)
+    table = lambda rows: spark.createDataFrame([(f"o{i}", at, *r) for i, r in enumerate(rows)], shape)
+    past = table([(float(d), "SP", "RJ") for d in range(1, 11)] + [(20.0 + d, "MG", "RJ") for d in range(5)] + [(50.0, "SP", "AM"), (None, "SP", "RJ"), (-3.0, "SP", "RJ")])  # made-up deliveries
+    new = table([(None, "SP", "RJ"), (None, "MG", "RJ"), (None, "SP", "AM"), (None, "", "")]).union(table([(None, "MG", "RJ")]))
+    assert rows(promises.delivery_promises(past, new, least=10)) == [("o0", 23.0), ("o1", 23.0), ("o2", 24.0), ("o3", 24.0)]
+    assert rows(promises.delivery_promises(past.limit(0), new.limit(1))) == [("o0", 30.0)]
+
+
+def test_orders_are_delivered_from_each_sellers_state(spark):
+    order = spark.createDataFrame([("a", "u", "3/1/2018 12:00", "3/3/2018 0:00"), ("b", None, "3/1/2018 12:00", None), ("c", "u", "junk", None)], "order_id string, user_name string, order_date string, delivered_date string")
+    item = spark.createDataFrame([("a", "s"), ("a", "t"), ("a", "s"), ("b", "gone")], "order_id string, seller_id string")
+    user = spark.createDataFrame([("u", " rj")], "user_name string, customer_state string")
+    seller = spark.createDataFrame([("s", "SP"), ("t", None)], "seller_id string, seller_state string")
+    got = promises.deliveries(order, item, user, seller).drop("placed")
+    assert rows(got) == [("a", 1.5, "", "RJ"), ("a", 1.5, "SP", "RJ"), ("b", None, "", "")]
