@@ -170,6 +170,12 @@ def write_tables(tables: PublishedTables, stage: dict[str, DataFrame], only: str
     return written
 
 
+def build_tables(store: StageStore, tables: PublishedTables, names: tuple[str, ...]) -> Version:
+    """Build some of the warehouse tables from the stage and publish them, without the checks of a refresh."""
+    folders = {name: folder for only in names for name, folder in write_tables(tables, _stage_tables(store), only).items()}
+    return tables.publish(tables.latest(), {name: {folder: None} for name, folder in folders.items()})
+
+
 def warehouse_refresh(
     spark: SparkSession, feed_dir: str, root: str | None = None, report: bool = True, landed_before: datetime | None = None
 ) -> DataFrame:

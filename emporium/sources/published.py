@@ -87,6 +87,12 @@ class PublishedTables:
         entries.coalesce(1).write.mode("append").partitionBy("number").parquet(f"{self.root}/_versions")
         return after
 
+    def copy(self, into: PublishedTables, rewritten) -> Version:
+        """Write the current version to another, empty root, each table's rows as ``rewritten(name, rows)`` gives them."""
+        now = self.latest()
+        folders = {name: {into.write(name, rewritten(name, self.read(f))): bucket for f, bucket in parts.items()} for name, parts in now.folders.items()}
+        return into.publish(into.latest(), folders, now.runs)
+
     def insert_absent(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Add the rows whose key the table lacks and return them.
 

@@ -15,6 +15,9 @@ and the summary are written does the run append its loads to the commit log
 that are in the log: a run that stopped before committing leaves files that
 no reader uses, and a retry writes a new run.  That gives all-or-nothing
 loads on plain Parquet with one writer per feed.
+
+``erased/`` holds digests of the shoppers that were erased; what is delivered of
+them later stays out.
 """
 
 from __future__ import annotations
@@ -28,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+from emporium.operators import erasure
 from emporium.operators import staging as S
 from emporium.session import checkpoint_root
 from emporium.specs import FeedSpec
@@ -162,7 +166,39 @@ class StageStore:
             return self.spark.createDataFrame([], empty).select(*columns, "old_disposition", "new_disposition")
         return changed.select(*columns, "old_disposition", F.col("disposition").alias("new_disposition"))
 
+    def erased(self) -> DataFrame | None:
+        """Digests of the shoppers whose data was erased; None if there are none."""
+        return self._read(f"{self.root}/erased")
+
+    def _admitted(self, spec: FeedSpec, feed_lines: DataFrame) -> DataFrame:
+        erased = self.erased()
+        return feed_lines if erased is None else erasure.delivered_lines(feed_lines, spec, erased)
+
     # -- writing ---------------------------------------------------------------
+    def copy_without(self, erased: DataFrame, specs: list[FeedSpec], into: StageStore) -> None:
+        """Write the feeds' tables to another, empty store without the ``erased`` shoppers.
+
+        Runs, loads and the load summary stay as they are.  Lines that were withdrawn
+        or replaced are left behind, and so is the record of what changed about them.
+        """
+        digests = erased if self.erased() is None else erased.union(self.erased())
+        digests.distinct().write.parquet(f"{into.root}/erased")
+        digests = self.spark.read.parquet(f"{into.root}/erased")
+        for spec in specs:
+            lines = self._visible(spec)
+            if lines is None:
+                continue
+            parts = ["run", "disposition"]
+            kept = erasure.staged_lines(lines, spec, digests).select("run", *S.labelled_columns(spec))
+            # few files for each run, however the join dealt the lines out
+            kept.hint("rebalance", *parts).write.partitionBy(*parts).parquet(into.lines_path(spec.feed))
+            for folder in ("summary", f"derived/{HIDDEN}"):
+                rows = self._read(f"{self.root}/{folder}/{spec.feed}")
+                if rows is not None:
+                    rows = rows.join(self.committed_runs(spec.feed), "run", "left_semi")
+                    rows.hint("rebalance", "run").write.partitionBy("run").parquet(f"{into.root}/{folder}/{spec.feed}")
+            self._log(spec.feed).coalesce(1).write.parquet(into.commits_path(spec.feed))
+
     def write_run(
         self,
         spec: FeedSpec,
@@ -205,6 +241,7 @@ class StageStore:
         they are staged like a load of their own.  Returns the run id, or
         None when nothing was pending.
         """
+        feed_lines = self._admitted(spec, feed_lines)
         pending = feed_lines
         committed = self._read(self.lines_path(spec.feed))
         if committed is not None:
@@ -273,7 +310,7 @@ class StageStore:
         taken = []
         for spec in specs:
             lines = self._visible(spec)
-            if lines is not None and self._write_replay(spec, lines, landed(spec), run):
+            if lines is not None and self._write_replay(spec, lines, self._admitted(spec, landed(spec)), run):
                 loads = self.spark.read.parquet(f"{self.lines_path(spec.feed)}/run={run}").select(*LOAD).distinct()
                 taken.append(loads.select(F.lit(spec.feed).alias("feed"), F.lit(run).alias("run"), *LOAD, F.lit(False).alias("withdrawn")))
         if taken:
