@@ -39,3 +39,16 @@ def test_classify_matches_bruteforce(spark, sf001, feed):
 @pytest.mark.parametrize("feed", sorted(FEEDS))
 def test_classify_odd_rows(spark, odd, feed):
     _compare(spark, odd, FEEDS[feed])
+
+
+@pytest.mark.parametrize("feed", sorted(FEEDS))
+def test_keys_with_many_lines_are_labelled_alike(spark, odd, feed, monkeypatch):
+    monkeypatch.setattr(S, "HOT_LINES", 2)
+    _compare(spark, odd, FEEDS[feed])
+
+
+@pytest.mark.parametrize("feed", sorted(FEEDS))
+def test_every_line_moves_once(spark, sf001, feed):
+    labelled = S.classify(spark.read.parquet(f"{sf001}/{feed}.parquet"), FEEDS[feed])
+    plan = labelled._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Scan parquet" in plan
