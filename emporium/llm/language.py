@@ -98,6 +98,7 @@ def identify(text: Column, profiles: dict[str, list[int]], size: int = PROFILE_S
     A null text or one without letters is ``und`` with score 0, as is every
     text when no language was learned.  Ties go to the first language by name.
     ``letters`` tells whether the text has any, whatever its language is called.
+    Each text is looked at once, even where rows are also filtered by what was found.
     """
 
     @F.arrow_udf("struct<lang: string, score: double, letters: boolean>")
@@ -121,7 +122,8 @@ def identify(text: Column, profiles: dict[str, list[int]], size: int = PROFILE_S
                     scores.append(0.0)
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(letters, pa.bool_())], ["lang", "score", "letters"])
 
-    return guess(text)
+    # Spark would move a filter below the column and call a deterministic function again for it
+    return guess.asNondeterministic()(text)
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

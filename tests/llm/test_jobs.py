@@ -141,6 +141,11 @@ def test_missing_languages_are_filled(spark):
     assert {r.doc_id: r.lang for r in corpus_pipeline.in_a_language(spark, docs, "").collect()} == {1: "en", 2: "de", 3: "en", 4: "de"}
 
 
+def test_languages_are_identified_once_for_each_text(spark, docs, capsys):
+    corpus_pipeline.in_a_language(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_stages_take_columns_with_names_of_their_own(spark, docs):
     got = docs.selectExpr("*", *[f"1 as {c}" for c in ("kept_id", "kept_text", "dropped_id", "dropped_text", "key", "same", "bucket", "times", "letters", "score")])
     columns = got.columns
