@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from emporium.operators import staging as operators
 from emporium.plans import staging
 from emporium.session import work_folder
 from emporium.sources.store import StageStore
@@ -75,3 +76,14 @@ def test_rest_of_a_load_that_arrives_later_is_staged(spark):
     assert sorted(r.order_id for r in store.stage(ORDERS).collect()) == ["a", "b", "c"]
     assert store.summary(ORDERS).agg(F.sum("lines")).first()[0] == len(LINES)
     assert store.summary(ORDERS).groupBy("batch_id", "landed_at", "disposition").count().where("count > 1").isEmpty()
+
+
+def test_new_loads_are_found_without_moving_their_lines(spark, monkeypatch, capsys):
+    store, classify, seen = StageStore(spark, work_folder(spark, "store")), operators.classify, []
+    monkeypatch.setattr(operators, "classify", lambda lines, *rest: seen.append(lines) or classify(lines, *rest))
+    # a run that stopped before its commit leaves files behind
+    store.write_run(ORDERS, classify(orders(spark, LINES), ORDERS), "run-stopped", commit=False)
+    store.stage_pending(ORDERS, orders(spark, LINES))
+    assert labels(store.lines(ORDERS)) == EXPECTED
+    seen[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
