@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions import cleaning as C
 from emporium.functions import dates
+from emporium.operators.lookup import rows_with
 from emporium.specs import INT, KEYED_FEEDS, TEXT, FeedSpec
 
 _LINE_ID = ("batch_id", "line_no", "landed_at")
@@ -78,9 +79,16 @@ def foreign_key_violations(fact_sales: DataFrame, dims: dict[str, DataFrame]) ->
 
 
 def key_violation_count(table: DataFrame, key: list[str]) -> DataFrame:
-    """One row: how many rows have a null key part or share their key."""
+    """One row: how many rows have a null key part or share their key.
+
+    Equal keys have equal hashes, so only rows whose hash comes again are compared by key.
+    """
     null_part = F.greatest(*[F.col(k).isNull() for k in key], F.lit(False))
-    per_key = table.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.max(null_part).alias("_null"))
+    rows = table.select(*key, null_part.alias("_null"), F.xxhash64(*key).alias("_hash"))
+    whole = rows.where(~F.col("_null"))
+    again = whole.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    suspects = rows.where("_null").unionByName(rows_with(whole, again, "_hash"))
+    per_key = suspects.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.max("_null").alias("_null"))
     return per_key.agg(
         F.coalesce(F.sum(F.when((F.col("_n") > 1) | F.col("_null"), F.col("_n"))), F.lit(0))
         .cast("bigint")

@@ -73,7 +73,7 @@ class PublishedTables:
     def write(self, name: str, rows: DataFrame) -> str:
         """Write rows to a new folder of a table, which no reader sees yet."""
         folder = f"{name}/{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        rows.write.parquet(f"{self.root}/{folder}", compression="zstd")
         return folder
 
     def read(self, folder: str) -> DataFrame:
@@ -126,7 +126,7 @@ class PublishedTables:
             current = self.spark.read.parquet(*[f"{self.root}/{f}" for f in old]) if old else incoming.limit(0)
             change = f"{name}/{uuid.uuid4().hex[:12]}"
             rows = merged(current, incoming).withColumn("bucket", place).repartition("bucket")
-            rows.write.partitionBy("bucket").parquet(f"{self.root}/{change}")
+            rows.write.partitionBy("bucket").parquet(f"{self.root}/{change}", compression="zstd")
             new = {f"{change}/bucket={bucket}": bucket for bucket in touched}
             before = self.publish(before, {name: {f: b for f, b in stored.items() if b not in touched} | new}, runs)
         return before.table(name) if name in before.folders else incoming

@@ -7,6 +7,7 @@ import pytest
 
 from emporium.functions import dates
 from emporium.operators import checks as K
+from emporium.operators import lookup
 from emporium.operators import reports as R
 from emporium.operators import warehouse as W
 from emporium.plans.refresh import create_tables, stage_ddl
@@ -110,6 +111,29 @@ def test_missing_references(star):
     assert K.key_violation_count(dims["user"], ["UserID"]).first()[0] == 2
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Every table counts as too large for the planner to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_faults_are_found_without_moving_whole_rows(spark, items, orders, monkeypatch, no_small_tables):
+    keys = spark.createDataFrame([("a", 1), ("a", 1), ("a", 2), (None, 1), (None, 1), ("b", None), ("", 1)], "k string, n int")
+    late = orders.where("order_id <> 'o1'")
+    for few in (lookup.FEW_VALUES, 0):  # faults that each task gets, and faults that are too many for that
+        monkeypatch.setattr(lookup, "FEW_VALUES", few)
+        waiting = W.items_without_order(items, late)
+        assert found(waiting) == found(items.join(late, "order_id", "left_anti").select(items.columns))
+        assert waiting.count() > 0
+        assert K.key_violation_count(keys, ["k", "n"]).first()[0] == 5
+        assert K.key_violation_count(keys.limit(0), ["k", "n"]).first()[0] == 0
+        assert ("hashpartitioning" in waiting._jdf.queryExecution().executedPlan().toString()) == (few == 0)
+
+
 def test_values_beyond_their_limits(spark):
     rows = [(1, 1, datetime(2018, 1, 1), "x" * 33, "3000000000", None), (1, 2, datetime(2018, 1, 1), "x" * 32, "n/a", "12")]
     lines = spark.createDataFrame(rows, "batch_id long, line_no long, landed_at timestamp_ntz, order_id string, payment_value string, payment_installments string")
